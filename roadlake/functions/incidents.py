@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadlake import catalog
 
 # ISO-8601 instant: date 'T' time to seconds, optional fraction, 'Z' or numeric offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})\z"
 
 
 def _c(col: Column | str) -> Column:

@@ -100,3 +100,33 @@ rollup AS (
     count(*) AS sample_count
   FROM enriched GROUP BY location_name, city, {slot('event_time')}
 )"""
+
+ISO_INSTANT_RE = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})"
+
+
+def parse_instant(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '{ISO_INSTANT_RE}') "
+            f"THEN TRY_CAST({col} AS TIMESTAMPTZ) END")
+
+
+ENRICHED_INCIDENT_CTE = f"""{CITIES_CTE},
+ir AS (SELECT *, {event_time('ingested_at')} AS event_time,
+         {parse_instant('start_time')} AS start_time_parsed,
+         {parse_instant('end_time')} AS end_time_parsed
+       FROM incident_reports),
+ienriched AS (
+  SELECT ir.ingested_at, ir.bbox_name, ir.event_time, coalesce(cities.city, 'unknown') AS city,
+    ir.category, ir.icon_category_id, ir.magnitude, {MAGNITUDE_LABEL_CASE.format(col='ir.magnitude')} AS magnitude_label,
+    ir.from_location, ir.to_location, ir.delay_seconds,
+    {sround('CAST(ir.delay_seconds AS DOUBLE) / 60.0', 2)} AS delay_minutes,
+    ir.length_meters, {sround('CAST(ir.length_meters AS DOUBLE) / 1000.0', 3)} AS length_km,
+    ir.road_numbers, ir.start_time, ir.end_time, ir.start_time_parsed, ir.end_time_parsed,
+    {sround('(floor(epoch(ir.end_time_parsed)) - floor(epoch(ir.start_time_parsed))) / 60.0', 2)}
+      AS incident_duration_minutes,
+    coalesce(lower(ir.category) = 'road closed', false) AS is_road_closure,
+    (ir.lat IS NOT NULL AND ir.lon IS NOT NULL) AS has_known_location,
+    CASE WHEN ir.start_time_parsed IS NULL OR ir.end_time_parsed IS NULL THEN true
+         ELSE ir.start_time_parsed <= ir.event_time AND ir.event_time <= ir.end_time_parsed END AS is_active,
+    ir.lat, ir.lon
+  FROM ir LEFT JOIN cities ON ir.bbox_name = cities.site_name
+)"""
