@@ -109,8 +109,7 @@ def parse_instant(col: str) -> str:
             f"THEN TRY_CAST({col} AS TIMESTAMPTZ) END")
 
 
-ENRICHED_INCIDENT_CTE = f"""{CITIES_CTE},
-ir AS (SELECT *, {event_time('ingested_at')} AS event_time,
+ENRICHED_INCIDENT_BODY = f"""ir AS (SELECT *, {event_time('ingested_at')} AS event_time,
          {parse_instant('start_time')} AS start_time_parsed,
          {parse_instant('end_time')} AS end_time_parsed
        FROM incident_reports),
@@ -130,3 +129,5 @@ ienriched AS (
     ir.lat, ir.lon
   FROM ir LEFT JOIN cities ON ir.bbox_name = cities.site_name
 )"""
+
+ENRICHED_INCIDENT_CTE = f"{CITIES_CTE},\n{ENRICHED_INCIDENT_BODY}"

@@ -239,7 +239,7 @@ def fact_incidents(spark: SparkSession, base: str) -> DataFrame:
     return incident_facts(spark, base)
 
 
-INCIDENT_FACT_CTE = f"""{q.ENRICHED_INCIDENT_CTE}, {DIM_LOCATION_CTE},
+INCIDENT_FACT_BODY = f"""{q.ENRICHED_INCIDENT_BODY},
 dcat AS ({DIM_INCIDENT_CATEGORY_SQL}),
 finc AS (
   SELECT CASE WHEN {q.utc_date('e.event_time')} BETWEEN DATE '2024-01-01' AND DATE '2026-12-31'
@@ -254,6 +254,8 @@ finc AS (
     LEFT JOIN dcat ON e.category = dcat.category_raw
 )"""
 
+INCIDENT_FACT_CTE = f"{q.CITIES_CTE}, {DIM_LOCATION_CTE},\n{INCIDENT_FACT_BODY}"
+
 FACT_INCIDENTS_SQL = f"""WITH {INCIDENT_FACT_CTE}
 SELECT * EXCLUDE (category, bbox_name, start_time, ingested_at, city) FROM finc"""
 
