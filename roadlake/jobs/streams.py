@@ -63,8 +63,16 @@ def emitted_silver_windows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _write_silver(windows: DataFrame, path: str) -> None:
-    (windows.withColumn("window_date", utc_date(F.col("window_start"))).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("city", "window_date").parquet(path))
+    """Dynamic overwrite of the (city, window_date) partitions present in ``windows``.
+
+    Range-partitioning on the partition columns (then location and window)
+    gives each task a contiguous key range: few files per partition, and a
+    hot city-day is still split across tasks.
+    """
+    dated = windows.withColumn("window_date", utc_date(F.col("window_start")))
+    (dated.repartitionByRange("city", "window_date", "location_name", "window_start")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("city", "window_date").parquet(path))
 
 
 def silver_flow_stream(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlake import catalog
+from roadlake.functions.variant import with_parsed
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -126,7 +127,7 @@ def classify(messages: DataFrame, fields: list[tuple[str, str, bool]], schema_id
     """Unwrap and decode; add ``failure`` (null when decoded) and the typed fields."""
     df = unwrap_frames(messages)
     text = F.col("payload").cast("string")
-    df = df.withColumns({"_valid_utf8": F.is_valid_utf8(text), "_doc": F.try_parse_json(text)})
+    df = with_parsed(df.withColumn("_valid_utf8", F.is_valid_utf8(text)), text)
     is_object = F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False))
     fits, values = _field_checks(F.col("_doc"), fields)
     failure = (F.when(F.col("msg_value").isNull(), "null_value")
