@@ -121,3 +121,42 @@ def dead_letter_summary(spark: SparkSession, base: str) -> DataFrame:
     letters = tp.dead_letters(classified_messages(spark, base))
     return (letters.groupBy("topic", utc_date(F.col("broker_ts")).alias("day"), F.col("reason").alias("failure"))
             .agg(F.count(F.lit(1)).alias("messages")))
+
+
+# ---- what the poller publishes ----------------------------------------------------------------
+
+def _framed(records: DataFrame, fields, schema_id: int) -> DataFrame:
+    return records.select(F.col("msg_key").cast("binary").alias("msg_key"),
+                          tp.frame(records, fields, schema_id).alias("msg_value"), "ingested_at")
+
+
+def framed_flow_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted flow records as published: key = location name, value = framed JSON record."""
+    from roadlake import catalog
+    pub = rs.publish_flow(_table(spark, base, "flow_responses")).filter(F.col("accepted"))
+    return _framed(pub, tp.FLOW_FIELDS, catalog.FLOW_SCHEMA_ID)
+
+
+def framed_incident_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted incident records as published: key = box and list position, framed JSON value."""
+    from roadlake import catalog
+    pub = rs.publish_incidents(_table(spark, base, "incident_responses")).filter(F.col("accepted"))
+    return _framed(pub, tp.INCIDENT_FIELDS, catalog.INCIDENT_SCHEMA_ID)
+
+
+def _rejected(records: DataFrame, fields) -> DataFrame:
+    body = F.to_json(F.struct(*[F.col(n) for n, _, _ in fields]), {"ignoreNullFields": "false"})
+    return records.filter(~F.col("accepted")).select(
+        "msg_key", F.lit("null_required_field").alias("reason"), body.alias("record"),
+        F.current_timestamp().alias("failed_at"))
+
+
+def dead_letter_values(spark: SparkSession, base: str) -> DataFrame:
+    """Dead-letter topic rows: every rejected published record and undecodable message.
+
+    Key as the original key text, value = JSON {failed_at, reason, record}.
+    """
+    flows = _rejected(rs.publish_flow(_table(spark, base, "flow_responses")), tp.FLOW_FIELDS)
+    incs = _rejected(rs.publish_incidents(_table(spark, base, "incident_responses")), tp.INCIDENT_FIELDS)
+    letters = tp.dead_letters(classified_messages(spark, base)).select("msg_key", "reason", "record", "failed_at")
+    return tp.dead_letter_value(flows.unionByName(incs).unionByName(letters))

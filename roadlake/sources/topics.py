@@ -159,7 +159,7 @@ def dead_letter_value(letters: DataFrame) -> DataFrame:
     return letters.select(
         F.col("msg_key").alias("key"),
         F.to_json(F.struct(F.date_format("failed_at", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").alias("failed_at"),
-                           "reason", "record")).alias("value"))
+                           "reason", "record"), {"ignoreNullFields": "false"}).alias("value"))
 
 
 def decode_flow(messages: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from roadlake import catalog
 from roadlake.functions.timeparts import utc_date, utc_date_of_ms
@@ -26,6 +26,37 @@ from roadlake.operators.keys import ordinal
 log = logging.getLogger("roadlake.streaming")
 
 DEFAULT_TRIGGER = {"processingTime": "15 minutes"}
+BATCH_ROWS = "batch_rows"
+
+
+def count_batches(df: DataFrame, name: str = BATCH_ROWS) -> DataFrame:
+    """Attach an observed row count; each micro-batch reports it in its progress."""
+    return df.observe(name, F.count(F.lit(1)).alias("rows"))
+
+
+class BatchCountLogger(StreamingQueryListener):
+    """Logs the observed row count of every processed micro-batch (the job log)."""
+
+    def onQueryStarted(self, event):
+        log.info("query %s started", event.name or event.id)
+
+    def onQueryProgress(self, event):
+        p = event.progress
+        rows = p.observedMetrics.get(BATCH_ROWS)
+        if rows is not None:
+            log.info("query %s batch %s: %s rows", p.name or p.id, p.batchId, rows["rows"])
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        log.info("query %s terminated", event.id)
+
+
+def log_batch_counts(spark: SparkSession) -> BatchCountLogger:
+    listener = BatchCountLogger()
+    spark.streams.addListener(listener)
+    return listener
 
 
 def _trigger(writer, trigger: dict | None):
@@ -61,7 +92,7 @@ def silver_flow_windows(readings: DataFrame, sites: DataFrame, watermark: str =
 def silver_flow(readings: DataFrame, sites: DataFrame, path: str, checkpoint: str,
                 trigger: dict | None = None, watermark: str = catalog.WATERMARK) -> StreamingQuery:
     """Emit each closed window once, to Parquet partitioned by city (and window date)."""
-    windows = silver_flow_windows(readings, sites, watermark)
+    windows = silver_flow_windows(count_batches(readings), sites, watermark)
     writer = (windows.writeStream.format("parquet").outputMode("append").option("path", path)
               .option("checkpointLocation", checkpoint).partitionBy("city", "window_date"))
     return _trigger(writer, trigger).start()

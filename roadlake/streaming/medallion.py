@@ -71,6 +71,7 @@ def medallion_streams(spark: SparkSession, cfg: MedallionConfig) -> list[Streami
     """Start every stream; gold only when a warehouse is configured."""
     paths = jobs.layer_paths(cfg.root)
     sites = spark.read.parquet(cfg.sites)
+    jobs.log_batch_counts(spark)
     started = []
     for topic, layer in [(catalog.FLOW_TOPIC, "flow"), (catalog.INCIDENT_TOPIC, "incidents")]:
         records, _ = _decoded(spark, cfg, topic)

@@ -60,6 +60,7 @@ def test_confidence_bands(spark):
 
 
 def _reading(**kw):
+    # A made-up reading; tests override the fields they exercise.
     base = dict(ingested_at=_ms(2025, 1, 6, 10, 0), location_name="loc_a", query_lat=28.4, query_lon=32.1,
                 segment_lat=None, segment_lon=None, frc="FRC1", current_speed_kmh=50, free_flow_speed_kmh=60,
                 current_travel_time=120, free_flow_travel_time=100, confidence=0.9, road_closed=False,

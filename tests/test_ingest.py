@@ -10,6 +10,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from roadlake.jobs import ingest
 from roadlake.sources import responses as rs
@@ -256,3 +257,32 @@ def test_frames_of_published_records_decode_back(spark):
     back = tp.decoded(tp.decode_flow(msgs), tp.FLOW_FIELDS).first()
     assert back.ingested_at == 1736000000123 and back.segment_lat is None
     assert back.confidence == 0.5 and back.congestion_ratio == pytest.approx(0.833, abs=1e-6)
+
+
+def test_published_frames_decode_back_to_the_records(spark, small):
+    msgs = ingest.framed_flow_messages(spark, small).select(
+        F.lit("roads.flow.v1").alias("topic"), F.lit(0).alias("kafka_partition"),
+        F.monotonically_increasing_id().alias("msg_offset"), "msg_key", "msg_value",
+        F.current_timestamp().alias("broker_ts"))
+    back = tp.decoded(tp.decode_flow(msgs), tp.FLOW_FIELDS)
+    names = [n for n, _, _ in tp.FLOW_FIELDS]
+    accepted = rs.publish_flow(spark.read.parquet(os.path.join(small, "flow_responses.parquet"))).filter("accepted")
+    assert Counter(tuple(r) for r in back.select(*names).collect()) == Counter(
+        tuple(r) for r in accepted.select(*names).collect())
+
+
+def test_incident_frames_decode_back(spark, small):
+    msgs = ingest.framed_incident_messages(spark, small).select(
+        F.lit("roads.incidents.v1").alias("topic"), F.lit(0).alias("kafka_partition"),
+        F.monotonically_increasing_id().alias("msg_offset"), "msg_key", "msg_value",
+        F.current_timestamp().alias("broker_ts"))
+    n = msgs.count()
+    assert tp.decoded(tp.decode_incidents(msgs), tp.INCIDENT_FIELDS).count() == n
+
+
+def test_dead_letter_values_are_json_with_reason_and_record(spark, odd):
+    rows = ingest.dead_letter_values(spark, odd).collect()
+    assert rows
+    for r in rows:
+        doc = json.loads(r.value)
+        assert set(doc) == {"failed_at", "reason", "record"} and doc["reason"]
