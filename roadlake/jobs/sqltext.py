@@ -68,7 +68,7 @@ enriched AS (
     fr.confidence,
     CASE WHEN CAST(fr.confidence AS DOUBLE) >= 0.8 THEN 'high'
          WHEN CAST(fr.confidence AS DOUBLE) >= 0.5 THEN 'medium' ELSE 'low' END AS confidence_band,
-    fr.road_closed
+    fr.road_closed, fr.broker_ts
   FROM fr LEFT JOIN cities ON fr.location_name = cities.site_name
 )"""
 
@@ -77,8 +77,9 @@ def first_value(col: str) -> str:
     return f"(min(struct_pack(o := ingested_at, v := {col})) FILTER (WHERE {col} IS NOT NULL)).v"
 
 
-ROLLUP_CTE = f"""{ENRICHED_FLOW_CTE},
-rollup AS (
+def rollup_over(source: str, name: str) -> str:
+    """CTE body rolling ``source`` (enriched readings) up per location window as ``name``."""
+    return f"""{name} AS (
   SELECT location_name, city, {slot('event_time')} AS window_start,
     {slot('event_time')} + INTERVAL 15 MINUTE AS window_end,
     avg(current_speed_kmh) AS avg_speed_kmh, min(current_speed_kmh) AS min_speed_kmh,
@@ -98,9 +99,13 @@ rollup AS (
     {first_value('road_closed')} AS road_closed_flag,
     {first_value('lat')} AS lat, {first_value('lon')} AS lon,
     count(*) AS sample_count
-  FROM enriched GROUP BY location_name, city, {slot('event_time')}
+  FROM {source} GROUP BY location_name, city, {slot('event_time')}
 )"""
 
+
+ROLLUP_CTE = f"""{ENRICHED_FLOW_CTE},
+{rollup_over('enriched', 'rollup')}"""
+
 ISO_INSTANT_RE = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})"
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake import catalog
-from roadlake.jobs.warehouse import Dimensions
+from roadlake.jobs import sqltext as q
+from roadlake.jobs.warehouse import DIM_LOCATION_CTE, INCIDENT_FACT_CTE, Dimensions
 from roadlake.operators import enrich, facts, rollup
 from roadlake.plans import bootstrap, rules
 from roadlake.session import pin_utc, run_dir
@@ -259,3 +260,59 @@ def incident_load_replay(spark: SparkSession, base: str) -> DataFrame:
     rules.load_if_absent(spark, fact_rows(replayed), path, keys, "incident_sk")
     return spark.read.parquet(path).select("kafka_partition", "msg_offset", "date_key", "time_key", "category_sk",
                                            "delay_seconds", "is_active_at_ingestion")
+
+
+# ---- DuckDB statements of the same results ----------------------------------------------------
+
+REPLAY_CTE = f"""{q.ENRICHED_FLOW_CTE},
+ivs AS (SELECT floor(epoch_us(broker_ts) / 900000000) AS iv, max(event_time) AS mx FROM enriched GROUP BY 1),
+wm AS (SELECT iv, max(mx) OVER (ORDER BY iv ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                  - INTERVAL 120 SECOND AS watermark FROM ivs),
+admitted AS (SELECT e.* FROM enriched e JOIN wm ON floor(epoch_us(e.broker_ts) / 900000000) = wm.iv
+             WHERE wm.watermark IS NULL OR {q.slot('e.event_time')} + INTERVAL 15 MINUTE > wm.watermark),
+{q.rollup_over('admitted', 'arollup')},
+emitted AS (SELECT * FROM arollup
+            WHERE window_end <= (SELECT max(event_time) FROM enriched) - INTERVAL 120 SECOND)"""
+
+SILVER_FLOW_STREAM_SQL = f"""WITH {REPLAY_CTE}
+SELECT location_name, city, window_start, window_end, avg_speed_kmh, sample_count FROM emitted"""
+
+STREAM_RESUME_SQL = f"""WITH {REPLAY_CTE}
+SELECT location_name, window_start, sample_count, avg_speed_kmh FROM emitted"""
+
+STREAM_LATE_DATA_SQL = f"""WITH {REPLAY_CTE},
+totals AS (SELECT location_name, {q.slot('event_time')} AS window_start, count(*) AS total_count
+           FROM enriched GROUP BY ALL)
+SELECT e.location_name, e.window_start, e.sample_count AS emitted_count, t.total_count,
+  t.total_count - e.sample_count AS dropped_count
+FROM emitted e LEFT JOIN totals t ON e.location_name = t.location_name AND e.window_start = t.window_start"""
+
+GOLD_FLOW_STREAM_SQL = f"""WITH {REPLAY_CTE}, {DIM_LOCATION_CTE}
+SELECT e.location_name, e.window_start AS window_start_utc,
+  CASE WHEN {q.utc_date('e.window_start')} BETWEEN DATE '2024-01-01' AND DATE '2026-12-31'
+       THEN {q.date_key('e.window_start')} END AS date_key,
+  {q.time_key('e.window_start')} AS time_key, dloc.location_sk, e.sample_count
+FROM emitted e LEFT JOIN dloc ON e.location_name = dloc.location_key"""
+
+SILVER_FLOW_BACKFILL_SQL = f"""WITH {q.ROLLUP_CTE}
+SELECT location_name, city, window_start, sample_count, avg_speed_kmh, congestion_level FROM rollup
+WHERE {q.utc_date('window_start')} BETWEEN DATE '2025-02-01' AND DATE '2025-02-07'"""
+
+STREAM_TUMBLING_ROLLUP_SQL = f"""WITH {q.ROLLUP_CTE}
+SELECT location_name, city, window_start, window_end, avg_speed_kmh, min_congestion_ratio, sample_count
+FROM rollup"""
+
+SILVER_INCIDENT_STREAM_SQL = f"""WITH {q.ENRICHED_INCIDENT_CTE}
+SELECT bbox_name, event_time, city, category, start_time_parsed, end_time_parsed, incident_duration_minutes,
+  is_active FROM ienriched"""
+
+GOLD_INCIDENT_STREAM_SQL = f"""WITH {INCIDENT_FACT_CTE}
+SELECT window_start_utc AS event_time, bbox_name, date_key, time_key, location_sk, category_sk, delay_seconds
+FROM finc"""
+
+WAREHOUSE_BOOTSTRAP_SQL = """SELECT 'dim_date' AS "table", CAST(1096 AS BIGINT) AS "rows"
+UNION ALL SELECT 'dim_time', 96
+UNION ALL SELECT 'dim_location', (SELECT count(*) FROM sites WHERE kind = 'point')
+UNION ALL SELECT 'dim_incident_category', (SELECT count(*) FROM category_seed)
+UNION ALL SELECT 'fact_traffic_flow', 0
+UNION ALL SELECT 'fact_incidents', 0"""

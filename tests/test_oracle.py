@@ -9,7 +9,7 @@ import pytest
 
 import oracle
 
-MODULES = ["flow", "incidents", "warehouse", "ingest", "analytics"]
+MODULES = ["flow", "incidents", "warehouse", "ingest", "analytics", "streams"]
 
 
 def _pairs():
