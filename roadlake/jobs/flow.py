@@ -114,16 +114,13 @@ def road_class_label(spark: SparkSession, base: str) -> DataFrame:
 ROAD_CLASS_LABEL_SQL = f"WITH {q.ENRICHED_FLOW_CTE} SELECT ingested_at, location_name, frc, frc_label FROM enriched"
 
 
-def event_time(spark: SparkSession, base: str) -> DataFrame:
-    """Event time of every flow reading and every incident report."""
+def event_time(spark: SparkSession, base: str, table: str = "flow_readings") -> DataFrame:
+    """Event time of every row of one record table (flow readings by default)."""
     pin_utc(spark)
-    flows = read_table(spark, base, "flow_readings").select("ingested_at")
-    incidents = read_table(spark, base, "incident_reports").select("ingested_at")
-    return flows.unionByName(incidents).select("ingested_at", ff.event_time().alias("event_time"))
+    return read_table(spark, base, table).select("ingested_at", ff.event_time().alias("event_time"))
 
 
-EVENT_TIME_SQL = f"""SELECT ingested_at, {q.event_time()} AS event_time FROM
-  (SELECT ingested_at FROM flow_readings UNION ALL SELECT ingested_at FROM incident_reports)"""
+EVENT_TIME_SQL = f"SELECT ingested_at, {q.event_time()} AS event_time FROM flow_readings"
 
 
 def city_lookup(spark: SparkSession, base: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +20,27 @@ from roadlake.sources.tables import read_table
 
 
 class Dimensions:
-    """The four dimensions of one warehouse folder, built from its seed tables."""
+    """The four dimensions of one warehouse folder, built from its seed tables on first use."""
 
     def __init__(self, spark: SparkSession, base: str):
         pin_utc(spark)
         self.spark, self.base = spark, base
-        self.date = dims.dim_date(spark, read_table(spark, base, "public_holidays"))
-        self.time = dims.dim_time(spark)
-        self.location = dims.dim_location(read_table(spark, base, "sites"))
-        self.category = dims.dim_incident_category(read_table(spark, base, "category_seed"))
+
+    @cached_property
+    def date(self) -> DataFrame:
+        return dims.dim_date(self.spark, read_table(self.spark, self.base, "public_holidays"))
+
+    @cached_property
+    def time(self) -> DataFrame:
+        return dims.dim_time(self.spark)
+
+    @cached_property
+    def location(self) -> DataFrame:
+        return dims.dim_location(read_table(self.spark, self.base, "sites"))
+
+    @cached_property
+    def category(self) -> DataFrame:
+        return dims.dim_incident_category(read_table(self.spark, self.base, "category_seed"))
 
 
 def flow_facts(spark: SparkSession, base: str, d: Dimensions | None = None) -> DataFrame:
