@@ -331,3 +331,42 @@ def insert_if_absent(spark: SparkSession, base: str) -> DataFrame:
     rules.load_if_absent(spark, facts_of(readings), path, keys, "flow_sk")
     return spark.read.parquet(path).select("location_name", "window_start_utc", "sample_count",
                                            "avg_speed_kmh", "flow_sk", "inserted_at")
+
+
+SCD2_CTE = f"""{DIM_LOCATION_CTE},
+ch AS (SELECT c.* FROM site_changes c WHERE c.site_name IN (SELECT location_key FROM dloc)),
+ev AS (SELECT location_key AS site_name, CAST(NULL AS TIMESTAMPTZ) AS changed_at, CAST(NULL AS BIGINT) AS change_id,
+         road_type, frc, area_zone, lat, lon, 0 AS is_change FROM dloc
+       UNION ALL SELECT site_name, changed_at, change_id, road_type, frc, area_zone, lat, lon, 1 FROM ch),
+d AS (SELECT *, (road_type IS DISTINCT FROM lag(road_type) OVER w) OR (frc IS DISTINCT FROM lag(frc) OVER w)
+         OR (area_zone IS DISTINCT FROM lag(area_zone) OVER w) OR (lat IS DISTINCT FROM lag(lat) OVER w)
+         OR (lon IS DISTINCT FROM lag(lon) OVER w) AS differs
+      FROM ev WINDOW w AS (PARTITION BY site_name ORDER BY is_change, changed_at, change_id)),
+eff AS (SELECT *, CAST(timezone('UTC', changed_at) AS DATE) AS day FROM d WHERE is_change = 1 AND differs),
+ver AS (SELECT *, row_number() OVER (PARTITION BY site_name ORDER BY changed_at, change_id) AS seq,
+          lead(day) OVER (PARTITION BY site_name ORDER BY changed_at, change_id) AS next_day,
+          row_number() OVER (ORDER BY changed_at, change_id) AS ord FROM eff),
+new_rows AS (
+  SELECT CAST((SELECT max(location_sk) FROM dloc) + ver.ord AS INTEGER) AS location_sk, cur.location_key,
+    CAST(cur.version_number + ver.seq AS SMALLINT) AS version_number, cur.location_name, cur.city, ver.area_zone,
+    ver.road_type, ver.frc, CASE WHEN ver.frc IS NOT NULL THEN {q.FRC_LABEL_CASE.format(col='ver.frc')} END AS frc_label,
+    ver.lat, ver.lon,
+    CASE WHEN ver.lat IS NOT NULL AND ver.lon IS NOT NULL
+         THEN struct_pack(lon := ver.lon, lat := ver.lat, srid := CAST(4326 AS INTEGER)) END AS geom,
+    ver.day AS valid_from, ver.next_day AS valid_to, ver.next_day IS NULL AS is_current
+  FROM ver JOIN dloc cur ON ver.site_name = cur.location_key),
+firsts AS (SELECT site_name, day FROM ver WHERE seq = 1),
+versions AS (
+  SELECT dloc.location_sk, dloc.location_key, dloc.version_number, dloc.location_name, dloc.city, dloc.area_zone,
+    dloc.road_type, dloc.frc, dloc.frc_label, dloc.lat, dloc.lon, dloc.geom, dloc.valid_from,
+    coalesce(firsts.day, dloc.valid_to) AS valid_to, dloc.is_current AND firsts.day IS NULL AS is_current
+  FROM dloc LEFT JOIN firsts ON dloc.location_key = firsts.site_name
+  UNION ALL SELECT * FROM new_rows)"""
+
+LOCATION_SCD2_SQL = f"WITH {SCD2_CTE} SELECT * FROM versions"
+
+LOCATION_ASOF_LOOKUP_SQL = f"""WITH {q.ROLLUP_CTE}, {SCD2_CTE}
+SELECT r.location_name, r.window_start, v.location_sk, v.version_number, v.frc
+FROM rollup r LEFT JOIN versions v ON r.location_name = v.location_key
+  AND v.valid_from <= {q.utc_date('r.window_start')}
+  AND (v.valid_to IS NULL OR {q.utc_date('r.window_start')} < v.valid_to)"""
