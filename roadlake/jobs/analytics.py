@@ -26,6 +26,7 @@ MAX_KM = 2.0
 
 
 def latest_conditions(spark: SparkSession, base: str) -> DataFrame:
+    """Newest loaded window of every location with its speed and congestion level."""
     return an.latest_conditions(flow_facts(spark, base))
 
 
@@ -39,6 +40,7 @@ FROM fflow WHERE date_key IS NOT NULL GROUP BY location_name"""
 
 
 def congestion_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Sample-weighted congestion by location, time-of-day period and day type."""
     d = Dimensions(spark, base)
     return an.congestion_profile(flow_facts(spark, base, d), d.time, d.date)
 
@@ -57,6 +59,7 @@ FROM j GROUP BY ALL"""
 
 
 def congestion_heatmap(spark: SparkSession, base: str) -> DataFrame:
+    """Sample-weighted congestion per city, ISO weekday and hour, for a heat map."""
     d = Dimensions(spark, base)
     cities = city_table(read_table(spark, base, "sites")).select(
         F.col("site_name").alias("location_name"), F.col("_city").alias("city"))
@@ -72,6 +75,7 @@ FROM fflow f JOIN ddate ON f.date_key = ddate.date_key GROUP BY ALL"""
 
 
 def active_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """Active incident facts of the latest reporting slot at or before a given instant."""
     return an.active_incidents(incident_facts(spark, base), AS_OF)
 
 
@@ -86,6 +90,7 @@ WHERE e.is_active_at_ingestion"""
 
 
 def incident_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Incident reports, delay and length by date, category and magnitude."""
     return an.incident_breakdown(incident_facts(spark, base))
 
 
@@ -97,6 +102,7 @@ FROM finc GROUP BY ALL"""
 
 
 def points_in_boxes(spark: SparkSession, base: str) -> DataFrame:
+    """Monitoring boxes that contain each monitored point, edges included."""
     sites = read_table(spark, base, "sites")
     points = sites.filter(F.col("kind") == "point").select(F.col("site_name").alias("point_name"), "lat", "lon")
     boxes = sites.filter(F.col("kind") == "box").select(
@@ -178,6 +184,7 @@ DEDUPE_INCIDENTS_SQL = f"WITH {DEDUPE_CTE} SELECT * FROM ded"
 
 
 def incident_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    """Deduplicated incidents and delay per 0.01-degree cell and category group."""
     d = Dimensions(spark, base)
     deduped = ia.dedupe_incidents(_keyed_reports(spark, base, d))
     return ia.incident_hotspots(deduped, read_table(spark, base, "category_seed"))
@@ -220,6 +227,7 @@ FROM e GROUP BY category, start_time, from_location, to_location, lat, lon, ep""
 
 
 def incident_flow_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Speed drop per location in windows with and without a nearby active incident."""
     d = Dimensions(spark, base)
     fact = incident_facts(spark, base, d).filter(F.col("is_active_at_ingestion")).drop("location_sk")
     located = spatial.nearest_location(fact, _candidates(d), MAX_KM)
@@ -241,6 +249,7 @@ FROM w GROUP BY location_sk"""
 
 
 def flow_poll_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Polled slots out of 96, readings and exact repeats per location and UTC day."""
     pin_utc(spark)
     readings = read_table(spark, base, "flow_readings")
     return an.flow_poll_completeness(readings, event_time_expr("ingested_at"))
@@ -274,6 +283,7 @@ def _identity_reports(spark: SparkSession, base: str) -> DataFrame:
 
 
 def travel_time_reliability(spark: SparkSession, base: str) -> DataFrame:
+    """Mean, nearest-rank 95th percentile and buffer index of travel time."""
     pin_utc(spark)
     readings = read_table(spark, base, "flow_readings")
     return an.travel_time_reliability(readings, event_time_expr("ingested_at"))
@@ -293,6 +303,7 @@ FROM k GROUP BY location_name, period, n"""
 
 
 def daily_location_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Daily congestion summary per location from the enriched readings."""
     return an.daily_location_summary(enriched_readings(spark, base))
 
 

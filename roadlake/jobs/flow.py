@@ -18,6 +18,7 @@ def _readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enriched_readings(spark: SparkSession, base: str) -> DataFrame:
+    """All columns of every reading plus the enrichment."""
     return enrich.enrich_flow(_readings(spark, base), read_table(spark, base, "sites"))
 
 
@@ -49,6 +50,7 @@ FROM flow_readings"""
 
 
 def congestion_level(spark: SparkSession, base: str) -> DataFrame:
+    """Congestion class of every reading from closure and the filled ratio."""
     df = _readings(spark, base)
     return df.select("ingested_at", "location_name",
                      ff.congestion_level(ff.filled_ratio("congestion_ratio"), "road_closed")
@@ -59,6 +61,7 @@ CONGESTION_LEVEL_SQL = f"WITH {q.ENRICHED_FLOW_CTE} SELECT ingested_at, location
 
 
 def congestion_severity(spark: SparkSession, base: str) -> DataFrame:
+    """Filled congestion ratio and its severity score of every reading."""
     filled = ff.filled_ratio("congestion_ratio")
     return _readings(spark, base).select(
         "ingested_at", "location_name", filled.alias("congestion_ratio"),
@@ -70,6 +73,7 @@ CONGESTION_SEVERITY_SQL = (f"WITH {q.ENRICHED_FLOW_CTE} SELECT ingested_at, loca
 
 
 def speed_drop(spark: SparkSession, base: str) -> DataFrame:
+    """Percentage by which the current speed falls below free flow, per reading."""
     return _readings(spark, base).select("ingested_at", "location_name",
                                          ff.speed_drop().alias("speed_drop_pct"))
 
@@ -78,6 +82,7 @@ SPEED_DROP_SQL = f"WITH {q.ENRICHED_FLOW_CTE} SELECT ingested_at, location_name,
 
 
 def travel_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Extra travel time over free flow per reading, in seconds and minutes."""
     delay = ff.travel_delay_seconds()
     return _readings(spark, base).select(
         "ingested_at", "location_name", delay.alias("travel_time_delay_seconds"),
@@ -89,6 +94,7 @@ TRAVEL_DELAY_SQL = (f"WITH {q.ENRICHED_FLOW_CTE} SELECT ingested_at, location_na
 
 
 def confidence_band(spark: SparkSession, base: str) -> DataFrame:
+    """Band of the vendor confidence of every reading: high, medium or low."""
     return _readings(spark, base).select("ingested_at", "location_name",
                                          ff.confidence_band().alias("confidence_band"))
 
@@ -97,6 +103,7 @@ CONFIDENCE_BAND_SQL = f"WITH {q.ENRICHED_FLOW_CTE} SELECT ingested_at, location_
 
 
 def resolve_position(spark: SparkSession, base: str) -> DataFrame:
+    """Position of every reading: segment vertex where known, else query point."""
     return _readings(spark, base).select(
         "ingested_at", "location_name",
         ff.resolve_position("segment_lat", "query_lat").alias("lat"),
@@ -107,6 +114,7 @@ RESOLVE_POSITION_SQL = f"WITH {q.ENRICHED_FLOW_CTE} SELECT ingested_at, location
 
 
 def road_class_label(spark: SparkSession, base: str) -> DataFrame:
+    """Functional road class label of every reading."""
     return _readings(spark, base).select("ingested_at", "location_name", "frc",
                                          ff.road_class_label("frc").alias("frc_label"))
 
@@ -154,6 +162,7 @@ FROM rollup"""
 
 
 def window_measures(spark: SparkSession, base: str) -> DataFrame:
+    """Means, minima and maxima of every location window."""
     return flow_window_rollup(spark, base).select(
         "location_name", "window_start", "avg_speed_kmh", "min_speed_kmh", "max_speed_kmh",
         "avg_free_flow_kmh", "avg_congestion_ratio", "min_congestion_ratio", "max_congestion_ratio",
@@ -171,6 +180,7 @@ FROM rollup"""
 
 
 def window_first_values(spark: SparkSession, base: str) -> DataFrame:
+    """Earliest non-null descriptive values of every location window."""
     return flow_window_rollup(spark, base).select(
         "location_name", "window_start", "frc_code", "frc_label", "congestion_level",
         "confidence_band", "road_closed_flag", "lat", "lon")

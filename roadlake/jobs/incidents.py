@@ -19,6 +19,7 @@ def _reports(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enriched_reports(spark: SparkSession, base: str) -> DataFrame:
+    """All columns of every report plus the enrichment."""
     return enrich.enrich_incidents(_reports(spark, base), read_table(spark, base, "sites"))
 
 
@@ -36,6 +37,7 @@ FROM ienriched"""
 
 
 def incident_times(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed start and end instants of every report; malformed text gives null."""
     return _reports(spark, base).select(
         "ingested_at", "bbox_name", "start_time", "end_time",
         fi.parse_instant("start_time").alias("start_time_parsed"),
@@ -47,6 +49,7 @@ SELECT ingested_at, bbox_name, start_time, end_time, start_time_parsed, end_time
 
 
 def incident_duration(spark: SparkSession, base: str) -> DataFrame:
+    """Incident length in minutes from its parsed start and end."""
     return _reports(spark, base).select(
         "ingested_at", "bbox_name",
         fi.incident_duration(fi.parse_instant("start_time"), fi.parse_instant("end_time"))
@@ -58,6 +61,7 @@ SELECT ingested_at, bbox_name, incident_duration_minutes FROM ienriched"""
 
 
 def incident_units(spark: SparkSession, base: str) -> DataFrame:
+    """Incident delay in minutes and length in kilometres."""
     return _reports(spark, base).select(
         "ingested_at", "bbox_name", "delay_seconds", fi.delay_minutes().alias("delay_minutes"),
         "length_meters", fi.length_km().alias("length_km"))
@@ -68,6 +72,7 @@ SELECT ingested_at, bbox_name, delay_seconds, delay_minutes, length_meters, leng
 
 
 def magnitude_label(spark: SparkSession, base: str) -> DataFrame:
+    """Label of the vendor magnitude of delay of every report."""
     return _reports(spark, base).select("ingested_at", "bbox_name", "magnitude",
                                         fi.magnitude_label().alias("magnitude_label"))
 
@@ -77,6 +82,7 @@ SELECT ingested_at, bbox_name, magnitude, magnitude_label FROM ienriched"""
 
 
 def road_closure_flag(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each report's category is a road closure."""
     return _reports(spark, base).select("ingested_at", "bbox_name", "category",
                                         fi.road_closure_flag().alias("is_road_closure"))
 
@@ -86,6 +92,7 @@ SELECT ingested_at, bbox_name, category, is_road_closure FROM ienriched"""
 
 
 def known_location_flag(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each report carries both coordinates."""
     return _reports(spark, base).select("ingested_at", "bbox_name",
                                         fi.known_location_flag().alias("has_known_location"))
 
@@ -95,6 +102,7 @@ SELECT ingested_at, bbox_name, has_known_location FROM ienriched"""
 
 
 def active_flag(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each incident was active when reported (unknown bounds count as active)."""
     return _reports(spark, base).select(
         "ingested_at", "bbox_name",
         fi.active_flag(event_time_expr("ingested_at"), fi.parse_instant("start_time"),

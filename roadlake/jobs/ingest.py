@@ -28,29 +28,35 @@ def drop_empty_responses(spark: SparkSession, base: str, which: str = "flow") ->
 
 
 def normalize_flow(spark: SparkSession, base: str) -> DataFrame:
+    """Landed flow responses flattened to 14-field records with vendor defaults."""
     return rs.normalize_flow(_table(spark, base, "flow_responses"))
 
 
 def segment_midpoint(spark: SparkSession, base: str) -> DataFrame:
+    """Representative vertex of every flow segment's coordinate list."""
     df = rs.normalize_flow(_table(spark, base, "flow_responses"), keep_document=True)
     return df.select("ingested_at", "location_name", F.col("n_vertices").cast("int"), "segment_lat",
                      "segment_lon")
 
 
 def normalize_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """Landed incident responses exploded to one 18-field record per incident."""
     return rs.normalize_incidents(_table(spark, base, "incident_responses"))
 
 
 def incident_point(spark: SparkSession, base: str) -> DataFrame:
+    """Position of every listed incident from its GeoJSON geometry."""
     return normalize_incidents(spark, base).select("ingested_at", "bbox_name", "idx", "lat", "lon")
 
 
 def incident_category(spark: SparkSession, base: str) -> DataFrame:
+    """Category name of every listed incident from its vendor icon id."""
     return normalize_incidents(spark, base).select("ingested_at", "bbox_name", "idx",
                                                    "icon_category_id", "category")
 
 
 def road_numbers_text(spark: SparkSession, base: str) -> DataFrame:
+    """Road numbers of every listed incident joined into one text."""
     return normalize_incidents(spark, base).select("ingested_at", "bbox_name", "idx", "road_numbers")
 
 
@@ -70,6 +76,7 @@ def publish_flow_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def publish_incident_records(spark: SparkSession, base: str) -> DataFrame:
+    """Normalised incident records keyed by box and position, accepted or rejected."""
     return rs.publish_incidents(_table(spark, base, "incident_responses")).select(
         "msg_key", "accepted", "ingested_at", "bbox_name", "idx", "icon_category_id", "delay_seconds",
         "length_meters")
@@ -82,6 +89,7 @@ def _messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unwrap_frames(spark: SparkSession, base: str) -> DataFrame:
+    """Header check, schema id and payload of every framed message."""
     return tp.unwrap_frames(_messages(spark, base)).select(
         "topic", "kafka_partition", "msg_offset", "frame_ok", "schema_id", "payload")
 
@@ -97,14 +105,17 @@ FROM topic_messages"""
 
 
 def decode_flow_records(spark: SparkSession, base: str) -> DataFrame:
+    """Flow messages decoded to the 14 typed fields, rejects excluded."""
     return tp.decoded(tp.decode_flow(_messages(spark, base)), tp.FLOW_FIELDS)
 
 
 def decode_incident_records(spark: SparkSession, base: str) -> DataFrame:
+    """Incident messages decoded to the 18 typed fields, rejects excluded."""
     return tp.decoded(tp.decode_incidents(_messages(spark, base)), tp.INCIDENT_FIELDS)
 
 
 def classified_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Messages of both topics with their failure class (null when decoded)."""
     msgs = _messages(spark, base)
     keep = ["topic", "kafka_partition", "msg_offset", "msg_key", "payload", "failure", "broker_ts"]
     return tp.decode_flow(msgs).select(*keep).unionByName(tp.decode_incidents(msgs).select(*keep))

@@ -44,6 +44,7 @@ class Dimensions:
 
 
 def flow_facts(spark: SparkSession, base: str, d: Dimensions | None = None) -> DataFrame:
+    """Flow fact rows of the rollup of all readings."""
     d = d or Dimensions(spark, base)
     return facts.fact_traffic_flow(rollup.flow_window_rollup(enriched_readings(spark, base)),
                                    d.date, d.time, d.location)
@@ -51,6 +52,7 @@ def flow_facts(spark: SparkSession, base: str, d: Dimensions | None = None) -> D
 
 def incident_facts(spark: SparkSession, base: str, d: Dimensions | None = None,
                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Incident fact rows of all reports."""
     d = d or Dimensions(spark, base)
     return facts.fact_incidents(enriched_reports(spark, base), d.date, d.time, d.location,
                                 d.category, keep=keep)
@@ -107,6 +109,7 @@ SELECT date_key, full_date, year, quarter, month, month_name_en, month_name_ar,
 
 
 def holiday_overlay(spark: SparkSession, base: str) -> DataFrame:
+    """Holiday flags and day types of the calendar."""
     return dim_date(spark, base).select("date_key", "is_weekend", "is_public_holiday", "holiday_name",
                                         "day_type")
 
@@ -116,6 +119,7 @@ SELECT date_key, is_weekend, is_public_holiday, holiday_name, day_type FROM ddat
 
 
 def dim_incident_category(spark: SparkSession, base: str) -> DataFrame:
+    """Incident-category dimension from its seed rows."""
     return dims.dim_incident_category(read_table(spark, base, "category_seed"))
 
 
@@ -127,6 +131,7 @@ FROM category_seed"""
 
 
 def dim_location(spark: SparkSession, base: str) -> DataFrame:
+    """First version of the location dimension from the monitored points."""
     return dims.dim_location(read_table(spark, base, "sites"))
 
 
@@ -165,6 +170,7 @@ def location_asof_lookup(spark: SparkSession, base: str) -> DataFrame:
 # ---- lookups ----------------------------------------------------------------------------------
 
 def date_key_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar key of every incident report by the UTC date of its event time."""
     d = Dimensions(spark, base)
     df = read_table(spark, base, "incident_reports").select(
         "ingested_at", "bbox_name", F.timestamp_millis(F.col("ingested_at") - F.pmod("ingested_at", F.lit(1000)))
@@ -180,6 +186,7 @@ FROM incident_reports"""
 
 
 def time_key_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Fifteen-minute time-of-day slot key of every incident report."""
     d = Dimensions(spark, base)
     df = read_table(spark, base, "incident_reports").select(
         "ingested_at", "bbox_name", F.timestamp_millis(F.col("ingested_at") - F.pmod("ingested_at", F.lit(1000)))
@@ -211,6 +218,7 @@ SELECT r.source, r.ingested_at, r.name, dloc.location_sk FROM
 
 
 def category_key_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Incident-category surrogate key of every report, by exact category text."""
     d = Dimensions(spark, base)
     df = read_table(spark, base, "incident_reports").select("ingested_at", "bbox_name", "category")
     return lookups.category_key_lookup(df, "category", d.category)
