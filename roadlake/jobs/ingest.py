@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlake import catalog
+from roadlake.jobs import sqltext as q
 from roadlake.session import pin_utc
 from roadlake.sources import responses as rs
 from roadlake.sources import topics as tp
@@ -171,3 +173,141 @@ def dead_letter_values(spark: SparkSession, base: str) -> DataFrame:
     incs = _rejected(rs.publish_incidents(_table(spark, base, "incident_responses")), tp.INCIDENT_FIELDS)
     letters = tp.dead_letters(classified_messages(spark, base)).select("msg_key", "reason", "record", "failed_at")
     return tp.dead_letter_value(flows.unionByName(incs).unionByName(letters))
+
+
+# ---- DuckDB statements of the same results ----------------------------------------------------
+
+_SEG = "'$.flowSegmentData"
+_VERTS = "'$.flowSegmentData.coordinates.coordinate'"
+
+FLOW_DOCS_CTE = f"""docs AS (SELECT *, body AS doc FROM flow_responses WHERE {q.is_document('body')}),
+nf AS (
+  SELECT ingested_at, location_name, query_lat, query_lon,
+    CASE WHEN {q.jtype('doc', _VERTS)} = 'ARRAY' THEN json_array_length(doc, {_VERTS}) ELSE 0 END AS n_vertices,
+    {q.jdefault('doc', _SEG + ".frc'", 'string', "''")} AS frc,
+    {q.jdefault('doc', _SEG + ".currentSpeed'", 'int', '0')} AS current_speed_kmh,
+    {q.jdefault('doc', _SEG + ".freeFlowSpeed'", 'int', '0')} AS free_flow_speed_kmh,
+    {q.jdefault('doc', _SEG + ".currentTravelTime'", 'int', '0')} AS current_travel_time,
+    {q.jdefault('doc', _SEG + ".freeFlowTravelTime'", 'int', '0')} AS free_flow_travel_time,
+    {q.jdefault('doc', _SEG + ".confidence'", 'float', 'CAST(0 AS FLOAT)')} AS confidence,
+    coalesce({q.jvalue('doc', _SEG + ".roadClosure'", 'boolean')}, false) AS road_closed, doc
+  FROM docs
+),
+nv AS (
+  SELECT nf.*,
+    CASE WHEN n_vertices > 0 THEN {q.jvalue('doc', "'$.flowSegmentData.coordinates.coordinate[' || (n_vertices // 2) || '].latitude'", 'double')} END AS segment_lat,
+    CASE WHEN n_vertices > 0 THEN {q.jvalue('doc', "'$.flowSegmentData.coordinates.coordinate[' || (n_vertices // 2) || '].longitude'", 'double')} END AS segment_lon,
+    {q.ratio3('current_speed_kmh', 'free_flow_speed_kmh')} AS congestion_ratio,
+    ({' OR '.join(f"coalesce({q.jtype('doc', _SEG + '.' + k + chr(39))} = 'NULL', false)" for k in rs.REQUIRED_FLOW_KEYS)}) AS rejected
+  FROM nf
+)"""
+
+DROP_EMPTY_RESPONSES_SQL = f"""SELECT ingested_at, location_name AS name, body FROM flow_responses
+WHERE {q.is_document('body')}"""
+
+NORMALIZE_FLOW_SQL = f"""WITH {FLOW_DOCS_CTE}
+SELECT ingested_at, location_name, query_lat, query_lon, segment_lat, segment_lon, frc, current_speed_kmh,
+  free_flow_speed_kmh, current_travel_time, free_flow_travel_time, confidence, road_closed, congestion_ratio
+FROM nv"""
+
+SEGMENT_MIDPOINT_SQL = f"""WITH {FLOW_DOCS_CTE}
+SELECT ingested_at, location_name, CAST(n_vertices AS INTEGER) AS n_vertices, segment_lat, segment_lon FROM nv"""
+
+PUBLISH_FLOW_RECORDS_SQL = f"""WITH {FLOW_DOCS_CTE}
+SELECT location_name AS msg_key, NOT rejected AS accepted, ingested_at, location_name, current_speed_kmh,
+  CASE WHEN NOT rejected THEN congestion_ratio END AS congestion_ratio
+FROM nv"""
+
+
+def _decode_cte(topic: str, schema_id: int, fields) -> str:
+    fits = " AND ".join(q.jfits("doc", f"'$.{n}'", t, r) for n, t, r in fields)
+    values = ", ".join(f"{q.jvalue('doc', chr(39) + '$.' + n + chr(39), t)} AS {n}" for n, t, _ in fields)
+    return f"""m AS (SELECT *, coalesce(msg_value IS NOT NULL AND octet_length(msg_value) >= 5
+                        AND substr(hex(msg_value), 1, 2) = '00', false) AS ok
+       FROM topic_messages WHERE topic = '{topic}'),
+p AS (SELECT *, CASE WHEN ok THEN CAST(('0x' || substr(hex(msg_value), 3, 8)) AS BIGINT) END AS sid,
+        CASE WHEN ok THEN TRY(decode(unhex(substr(hex(msg_value), 11)))) END AS txt FROM m),
+j AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(CASE WHEN json_valid(txt) THEN txt END)
+                       = 'OBJECT' THEN txt END AS doc FROM p),
+c AS (SELECT *, CASE WHEN msg_value IS NULL THEN 'null_value' WHEN NOT ok THEN 'bad_frame'
+                     WHEN sid <> {schema_id} THEN 'wrong_schema' WHEN doc IS NULL THEN 'bad_payload'
+                     WHEN NOT ({fits}) THEN 'bad_field' END AS failure FROM j),
+d AS (SELECT topic, kafka_partition, msg_offset, {values}, broker_ts FROM c WHERE failure IS NULL)"""
+
+
+DECODE_FLOW_RECORDS_SQL = f"WITH {_decode_cte('roads.flow.v1', 1, tp.FLOW_FIELDS)} SELECT * FROM d"
+DECODE_INCIDENT_RECORDS_SQL = f"WITH {_decode_cte('roads.incidents.v1', 2, tp.INCIDENT_FIELDS)} SELECT * FROM d"
+
+
+def _failures(topic: str, schema_id: int, fields) -> str:
+    cte = _decode_cte(topic, schema_id, fields).rsplit(",\nd AS", 1)[0]
+    return f"WITH {cte} SELECT topic, broker_ts, failure FROM c WHERE failure IS NOT NULL"
+
+
+DEAD_LETTER_SUMMARY_SQL = f"""SELECT topic, CAST(timezone('UTC', broker_ts) AS DATE) AS day, failure,
+  count(*) AS messages FROM (
+  ({_failures('roads.flow.v1', 1, tp.FLOW_FIELDS)})
+  UNION ALL ({_failures('roads.incidents.v1', 2, tp.INCIDENT_FIELDS)})) GROUP BY ALL"""
+
+_P = "'$.properties"
+_CAT_CASE = ("CASE icon_category_id " + " ".join(f"WHEN {k} THEN '{v}'" for k, v in catalog.ICON_CATEGORIES.items())
+             + " ELSE 'Unknown' END")
+
+INCIDENT_DOCS_CTE = f"""idocs AS (
+  SELECT ingested_at, bbox_name, body AS doc,
+    CASE WHEN json_type(body, '$.incidents') = 'ARRAY' THEN json_array_length(body, '$.incidents') ELSE 0 END AS n
+  FROM incident_responses WHERE {q.is_document('body')}),
+items AS (SELECT ingested_at, bbox_name, CAST(i AS INTEGER) AS idx, json_extract(doc, '$.incidents[' || i || ']') AS item
+          FROM (SELECT *, unnest(range(CAST(n AS BIGINT))) AS i FROM idocs)),
+shaped AS (
+  SELECT ingested_at, bbox_name, idx, item,
+    json_extract_string(item, '$.geometry.type') AS gtype,
+    CASE WHEN json_type(item, '$.geometry.coordinates') = 'ARRAY'
+         THEN json_array_length(item, '$.geometry.coordinates') ELSE 0 END AS gn
+  FROM items),
+ni AS (
+  SELECT idx, ingested_at, bbox_name,
+    {q.jdefault('item', _P + ".iconCategory'", 'int', '0')} AS icon_category_id,
+    {q.jdefault('item', _P + ".magnitudeOfDelay'", 'int', '0')} AS magnitude,
+    {q.jvalue('item', _P + ".from'", 'string')} AS from_location,
+    {q.jvalue('item', _P + ".to'", 'string')} AS to_location,
+    coalesce(TRY_CAST(trunc({q.jvalue('item', _P + ".delay'", 'double')}) AS INTEGER), 0) AS delay_seconds,
+    coalesce(TRY_CAST(trunc({q.jvalue('item', _P + ".length'", 'double')}) AS INTEGER), 0) AS length_meters,
+    CASE WHEN json_type(item, {_P}.roadNumbers') = 'ARRAY'
+         THEN nullif(array_to_string(json_extract_string(item, {_P}.roadNumbers[*]'), ', '), '') END AS road_numbers,
+    {q.jvalue('item', _P + ".startTime'", 'string')} AS start_time,
+    {q.jvalue('item', _P + ".endTime'", 'string')} AS end_time,
+    {q.jvalue('item', _P + ".timeValidity'", 'string')} AS time_validity,
+    {q.jvalue('item', _P + ".probabilityOfOccurrence'", 'string')} AS probability_of_occurrence,
+    {q.jvalue('item', _P + ".numberOfReports'", 'int')} AS number_of_reports,
+    {q.jvalue('item', _P + ".lastReportTime'", 'string')} AS last_report_time,
+    CASE WHEN gtype = 'LineString' AND gn > 0
+           THEN {q.jvalue('item', "'$.geometry.coordinates[' || (gn // 2) || '][1]'", 'double')}
+         WHEN gtype = 'Point' AND gn >= 2 THEN {q.jvalue('item', "'$.geometry.coordinates[1]'", 'double')} END AS lat,
+    CASE WHEN gtype = 'LineString' AND gn > 0
+           THEN {q.jvalue('item', "'$.geometry.coordinates[' || (gn // 2) || '][0]'", 'double')}
+         WHEN gtype = 'Point' AND gn >= 2 THEN {q.jvalue('item', "'$.geometry.coordinates[0]'", 'double')} END AS lon,
+    NOT (coalesce({q.jtype('item', _P + ".iconCategory'")} = 'NULL', false)
+         OR coalesce({q.jtype('item', _P + ".magnitudeOfDelay'")} = 'NULL', false)) AS accepted
+  FROM shaped),
+nic AS (SELECT *, {_CAT_CASE} AS category FROM ni)"""
+
+NORMALIZE_INCIDENTS_SQL = f"""WITH {INCIDENT_DOCS_CTE}
+SELECT idx, ingested_at, bbox_name, category, icon_category_id, magnitude, from_location, to_location,
+  delay_seconds, length_meters, road_numbers, start_time, end_time, time_validity, probability_of_occurrence,
+  number_of_reports, last_report_time, lat, lon FROM nic"""
+
+INCIDENT_POINT_SQL = f"WITH {INCIDENT_DOCS_CTE} SELECT ingested_at, bbox_name, idx, lat, lon FROM nic"
+
+INCIDENT_CATEGORY_SQL = (f"WITH {INCIDENT_DOCS_CTE} SELECT ingested_at, bbox_name, idx, icon_category_id, category "
+                         "FROM nic")
+
+ROAD_NUMBERS_TEXT_SQL = f"WITH {INCIDENT_DOCS_CTE} SELECT ingested_at, bbox_name, idx, road_numbers FROM nic"
+
+PUBLISH_INCIDENT_RECORDS_SQL = f"""WITH {INCIDENT_DOCS_CTE}
+SELECT bbox_name || '_' || CAST(idx AS VARCHAR) AS msg_key, accepted, ingested_at, bbox_name, idx,
+  icon_category_id, delay_seconds, length_meters FROM nic"""
+
+MESSAGE_KEYS_SQL = f"""WITH {FLOW_DOCS_CTE}, {INCIDENT_DOCS_CTE}
+SELECT 'flow' AS kind, ingested_at, location_name AS msg_key FROM nv
+UNION ALL SELECT 'incident', ingested_at, bbox_name || '_' || CAST(idx AS VARCHAR) FROM nic"""

@@ -136,3 +136,49 @@ ienriched AS (
 )"""
 
 ENRICHED_INCIDENT_CTE = f"{CITIES_CTE},\n{ENRICHED_INCIDENT_BODY}"
+
+
+# ---- JSON documents (DuckDB JSON functions; a missing key has no json_type, an explicit null 'NULL') --
+
+_JSON_OK = {
+    "int": "IN ('UBIGINT', 'BIGINT')", "bigint": "IN ('UBIGINT', 'BIGINT')",
+    "float": "IN ('UBIGINT', 'BIGINT', 'DOUBLE')", "double": "IN ('UBIGINT', 'BIGINT', 'DOUBLE')",
+    "string": "= 'VARCHAR'", "boolean": "= 'BOOLEAN'",
+}
+_JSON_CAST = {"int": "INTEGER", "bigint": "BIGINT", "float": "DOUBLE", "double": "DOUBLE", "string": "VARCHAR",
+              "boolean": "BOOLEAN"}
+
+
+def jtype(doc: str, path: str) -> str:
+    return f"json_type({doc}, {path})"
+
+
+def jvalue(doc: str, path: str, kind: str) -> str:
+    """Typed value at ``path`` (a SQL string expression), null when absent, null or mistyped."""
+    v = f"TRY_CAST(json_extract_string({doc}, {path}) AS {_JSON_CAST[kind]})"
+    if kind == "float":
+        v = f"CAST({v} AS FLOAT)"
+    return f"CASE WHEN {jtype(doc, path)} {_JSON_OK[kind]} THEN {v} END"
+
+
+def jdefault(doc: str, path: str, kind: str, default: str) -> str:
+    """As ``jvalue``, but ``default`` when the key is absent."""
+    return f"CASE WHEN {jtype(doc, path)} IS NULL THEN {default} ELSE {jvalue(doc, path, kind)} END"
+
+
+def jfits(doc: str, path: str, kind: str, required: bool) -> str:
+    t = jtype(doc, path)
+    typed = f"({t} {_JSON_OK[kind]} AND {jvalue(doc, path, kind)} IS NOT NULL)"
+    if required:
+        return f"coalesce({typed}, false)"
+    return f"coalesce({t} IS NULL OR {t} = 'NULL' OR {typed}, false)"
+
+
+def is_document(text: str) -> str:
+    return (f"coalesce(json_valid({text}) AND json_type(CASE WHEN json_valid({text}) THEN {text} END) = 'OBJECT' "
+            f"AND json_array_length(json_keys(CASE WHEN json_valid({text}) THEN {text} END)) > 0, false)")
+
+
+def ratio3(cur: str, free: str) -> str:
+    return (f"CASE WHEN {cur} IS NOT NULL AND {free} IS NOT NULL AND {free} <> 0 THEN "
+            f"CAST(CAST(printf('%.3f', CAST({cur} AS DOUBLE) / {free}) AS DOUBLE) AS FLOAT) END")
