@@ -114,10 +114,13 @@ def parse_instant(col: str) -> str:
             f"THEN TRY_CAST({col} AS TIMESTAMPTZ) END")
 
 
-ENRICHED_INCIDENT_BODY = f"""ir AS (SELECT *, {event_time('ingested_at')} AS event_time,
+def enriched_incident_body(source: str = "incident_reports", extra: tuple[str, ...] = ()) -> str:
+    """CTE body ``ienriched``: every report of ``source`` enriched, plus the ``extra`` columns."""
+    extra_cols = "".join(f", ir.{c}" for c in extra)
+    return f"""ir AS (SELECT *, {event_time('ingested_at')} AS event_time,
          {parse_instant('start_time')} AS start_time_parsed,
          {parse_instant('end_time')} AS end_time_parsed
-       FROM incident_reports),
+       FROM {source}),
 ienriched AS (
   SELECT ir.ingested_at, ir.bbox_name, ir.event_time, coalesce(cities.city, 'unknown') AS city,
     ir.category, ir.icon_category_id, ir.magnitude, {MAGNITUDE_LABEL_CASE.format(col='ir.magnitude')} AS magnitude_label,
@@ -131,10 +134,13 @@ ienriched AS (
     (ir.lat IS NOT NULL AND ir.lon IS NOT NULL) AS has_known_location,
     CASE WHEN ir.start_time_parsed IS NULL OR ir.end_time_parsed IS NULL THEN true
          ELSE ir.start_time_parsed <= ir.event_time AND ir.event_time <= ir.end_time_parsed END AS is_active,
-    ir.lat, ir.lon
+    ir.lat, ir.lon{extra_cols}
   FROM ir LEFT JOIN cities ON ir.bbox_name = cities.site_name
 )"""
 
+
+ENRICHED_INCIDENT_BODY = enriched_incident_body()
+
 ENRICHED_INCIDENT_CTE = f"{CITIES_CTE},\n{ENRICHED_INCIDENT_BODY}"
 
 

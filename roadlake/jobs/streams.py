@@ -316,3 +316,15 @@ UNION ALL SELECT 'dim_location', (SELECT count(*) FROM sites WHERE kind = 'point
 UNION ALL SELECT 'dim_incident_category', (SELECT count(*) FROM category_seed)
 UNION ALL SELECT 'fact_traffic_flow', 0
 UNION ALL SELECT 'fact_incidents', 0"""
+
+
+def _replay_sql() -> str:
+    from roadlake.jobs.ingest import _decode_cte
+    from roadlake.jobs.warehouse import incident_fact_body
+    return f"""WITH {q.CITIES_CTE}, {DIM_LOCATION_CTE},
+{_decode_cte(catalog.INCIDENT_TOPIC, catalog.INCIDENT_SCHEMA_ID, tp.INCIDENT_FIELDS)},
+{incident_fact_body('d', ('kafka_partition', 'msg_offset'))}
+SELECT kafka_partition, msg_offset, date_key, time_key, category_sk, delay_seconds, is_active_at_ingestion FROM finc"""
+
+
+INCIDENT_LOAD_REPLAY_SQL = _replay_sql()

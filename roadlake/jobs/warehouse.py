@@ -260,7 +260,10 @@ def fact_incidents(spark: SparkSession, base: str) -> DataFrame:
     return incident_facts(spark, base)
 
 
-INCIDENT_FACT_BODY = f"""{q.ENRICHED_INCIDENT_BODY},
+def incident_fact_body(source: str = "incident_reports", extra: tuple[str, ...] = ()) -> str:
+    """CTE bodies ending in ``finc``: incident facts of ``source`` plus the ``extra`` columns (needs dloc)."""
+    extra_cols = "".join(f", e.{c}" for c in extra)
+    return f"""{q.enriched_incident_body(source, extra)},
 dcat AS ({DIM_INCIDENT_CATEGORY_SQL}),
 finc AS (
   SELECT CASE WHEN {q.utc_date('e.event_time')} BETWEEN DATE '2024-01-01' AND DATE '2026-12-31'
@@ -270,11 +273,14 @@ finc AS (
     e.end_time_parsed AS incident_end_utc, e.incident_duration_minutes, e.from_location, e.to_location,
     e.road_numbers, e.lat, e.lon, e.has_known_location, e.magnitude, e.magnitude_label, e.delay_seconds,
     e.delay_minutes, e.length_meters, e.length_km, e.is_road_closure, e.is_active AS is_active_at_ingestion,
-    e.category, e.bbox_name, e.start_time, e.ingested_at, e.city
+    e.category, e.bbox_name, e.start_time, e.ingested_at, e.city{extra_cols}
   FROM ienriched e LEFT JOIN dloc ON e.bbox_name = dloc.location_key
     LEFT JOIN dcat ON e.category = dcat.category_raw
 )"""
 
+
+INCIDENT_FACT_BODY = incident_fact_body()
+
 INCIDENT_FACT_CTE = f"{q.CITIES_CTE}, {DIM_LOCATION_CTE},\n{INCIDENT_FACT_BODY}"
 
 FACT_INCIDENTS_SQL = f"""WITH {INCIDENT_FACT_CTE}
