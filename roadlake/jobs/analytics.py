@@ -61,8 +61,7 @@ FROM j GROUP BY ALL"""
 def congestion_heatmap(spark: SparkSession, base: str) -> DataFrame:
     """Sample-weighted congestion per city, ISO weekday and hour, for a heat map."""
     d = Dimensions(spark, base)
-    cities = city_table(read_table(spark, base, "sites")).select(
-        F.col("site_name").alias("location_name"), F.col("_city").alias("city"))
+    cities = city_table(read_table(spark, base, "sites")).withColumnRenamed("site_name", "location_name")
     return an.congestion_heatmap(flow_facts(spark, base, d), cities, d.time, d.date)
 
 

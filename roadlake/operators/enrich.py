@@ -15,14 +15,13 @@ from roadlake.functions import incidents as fi
 
 
 def city_table(sites: DataFrame) -> DataFrame:
-    """One city per site name (names are the natural key of the catalogue)."""
-    return (sites.select("site_name", "city")
-            .groupBy("site_name").agg(F.min("city").alias("_city")))
+    """(site_name, city), one city per site name (names are the natural key of the catalogue)."""
+    return sites.select("site_name", "city").groupBy("site_name").agg(F.min("city").alias("city"))
 
 
 def city_lookup(df: DataFrame, name_col: str, sites: DataFrame, out: str = "city") -> DataFrame:
     """Add ``out`` = city of the site named exactly like ``name_col``, else 'unknown'."""
-    cities = city_table(sites).withColumnRenamed("site_name", "_site_name")
+    cities = city_table(sites).withColumnsRenamed({"site_name": "_site_name", "city": "_city"})
     joined = df.join(cities, df[name_col] == cities["_site_name"], "left")
     return (joined.withColumn(out, F.coalesce(F.col("_city"), F.lit("unknown")))
             .drop("_site_name", "_city"))

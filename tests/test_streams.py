@@ -168,3 +168,36 @@ def test_restart_adds_nothing(spark, small, name):
     reports = spark.read.parquet(os.path.join(small, "incident_reports.parquet")).count()
     n = out.count()
     assert (n == reports) if name == "silver_incident_stream" else (0 < n <= reports)
+
+
+def test_gold_stream_loads_each_emitted_window_once(spark, small, scratch):
+    from roadlake.jobs.warehouse import Dimensions
+    d = Dimensions(spark, small)
+    dims = {"date": d.date, "time": d.time, "location": d.location}
+    frames = _batch_frames(spark, _late_batches(), name="capital_ring_hub")
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "fact", "ck"))
+    _stage(spark, frames, src)
+    sites = spark.read.parquet(os.path.join(small, "sites.parquet"))
+    jobs.await_all([jobs.gold_flow(_stream(spark, src), sites, out, ck, lambda _s: dims, NOW)])
+    jobs.await_all([jobs.gold_flow(_stream(spark, src), sites, out, ck, lambda _s: dims, NOW)])  # restart
+    rows = sorted((r.window_start_utc.strftime("%H:%M"), r.sample_count, r.location_sk is not None, r.time_key)
+                  for r in spark.read.parquet(out).collect())
+    assert rows == [("10:00", 3, True, 40), ("10:15", 1, True, 41)]
+
+
+def test_stream_dedupe_drops_copies_within_the_watermark(spark, scratch):
+    # Made-up reports: the same incident seen twice in one slot, from an inner and an outer box.
+    schema = ("ingested_at bigint, bbox_name string, category string, start_time string, from_location string, "
+              "to_location string, lat double, lon double")
+    t = _ms(2025, 1, 6, 10, 1)
+    rows = [(t, "inner_box", "Jam", "2025-01-06T09:00:00Z", "A", "B", 28.1, 32.1),
+            (t + 500, "outer_box", "Jam", "2025-01-06T09:00:00Z", "A", "B", 28.1, 32.1),
+            (t + 900_000, "outer_box", "Jam", "2025-01-06T09:00:00Z", "A", "B", 28.1, 32.1)]
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "dedupe", "ck"))
+    os.makedirs(src)
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(src + "/part")
+    stream = spark.readStream.schema(schema).parquet(src + "/part")
+    q = (jobs.dedupe_stream(stream).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", ck).trigger(availableNow=True).start())
+    jobs.await_all([q])
+    assert spark.read.parquet(out).count() == 2
