@@ -76,8 +76,8 @@ def _write_silver(windows: DataFrame, path: str) -> None:
      .partitionBy("city", "window_date").parquet(path))
 
 
-def silver_flow_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Silver flow windows as the stream emits them, written partitioned by city and read back."""
+def silver_flow_emitted(spark: SparkSession, base: str) -> DataFrame:
+    """Silver flow windows the stream emits, computed in batch, written partitioned by city and read back."""
     path = os.path.join(run_dir(spark, "silver_flow"), "silver_flow")
     _write_silver(emitted_silver_windows(spark, base), path)
     return spark.read.parquet(path).select("location_name", "city", "window_start", "window_end", "avg_speed_kmh",
@@ -96,8 +96,8 @@ def stream_late_data(spark: SparkSession, base: str) -> DataFrame:
                       (F.col("total_count") - F.col("emitted_count")).alias("dropped_count"))
 
 
-def stream_resume(spark: SparkSession, base: str) -> DataFrame:
-    """Silver flow over two runs split at 2025-02-15 (arrival), resumed from a checkpoint.
+def silver_flow_resumed(spark: SparkSession, base: str) -> DataFrame:
+    """Silver flow replayed in batch over two runs split at 2025-02-15 (arrival), resumed from a checkpoint.
 
     The first run writes what the stream carries across a restart: the rows
     of windows it admitted and its high-water event time. The second run
@@ -274,10 +274,10 @@ admitted AS (SELECT e.* FROM enriched e JOIN wm ON floor(epoch_us(e.broker_ts) /
 emitted AS (SELECT * FROM arollup
             WHERE window_end <= (SELECT max(event_time) FROM enriched) - INTERVAL 120 SECOND)"""
 
-SILVER_FLOW_STREAM_SQL = f"""WITH {REPLAY_CTE}
+SILVER_FLOW_EMITTED_SQL = f"""WITH {REPLAY_CTE}
 SELECT location_name, city, window_start, window_end, avg_speed_kmh, sample_count FROM emitted"""
 
-STREAM_RESUME_SQL = f"""WITH {REPLAY_CTE}
+SILVER_FLOW_RESUMED_SQL = f"""WITH {REPLAY_CTE}
 SELECT location_name, window_start, sample_count, avg_speed_kmh FROM emitted"""
 
 STREAM_LATE_DATA_SQL = f"""WITH {REPLAY_CTE},

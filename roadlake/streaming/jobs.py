@@ -89,9 +89,21 @@ def silver_flow_windows(readings: DataFrame, sites: DataFrame, watermark: str =
     return out.withColumn("window_date", utc_date(F.col("window_start")))
 
 
+def single_watermark(spark: SparkSession) -> None:
+    """Drop late rows against the watermark in force in their own batch.
+
+    With several stateful operators allowed, Spark filters late rows against
+    the previous batch's watermark, so a row can count although its window
+    already ended before the current watermark. The flow rollup is the only
+    stateful operator of its query, and its rule is the current watermark.
+    """
+    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+
+
 def silver_flow(readings: DataFrame, sites: DataFrame, path: str, checkpoint: str,
                 trigger: dict | None = None, watermark: str = catalog.WATERMARK) -> StreamingQuery:
     """Emit each closed window once, to Parquet partitioned by city (and window date)."""
+    single_watermark(readings.sparkSession)
     windows = silver_flow_windows(count_batches(readings), sites, watermark)
     writer = (windows.writeStream.format("parquet").outputMode("append").option("path", path)
               .option("checkpointLocation", checkpoint).partitionBy("city", "window_date"))
@@ -174,6 +186,7 @@ def incident_fact_loader(fact_path: str, read_dimensions: DimensionReader,
 
 def gold_flow(readings: DataFrame, sites: DataFrame, fact_path: str, checkpoint: str,
               read_dimensions: DimensionReader, trigger: dict | None = None) -> StreamingQuery:
+    single_watermark(readings.sparkSession)
     windows = silver_flow_windows(readings, sites)
     writer = (windows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(flow_fact_loader(fact_path, read_dimensions)))

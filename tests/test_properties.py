@@ -156,8 +156,8 @@ def test_insert_if_absent_keeps_one_row_per_key(spark, small):
 
 
 def test_resumed_silver_equals_one_run(spark, small):
-    a = {tuple(r) for r in streams.stream_resume(spark, small).collect()}
-    b = {tuple(r) for r in streams.silver_flow_stream(spark, small)
+    a = {tuple(r) for r in streams.silver_flow_resumed(spark, small).collect()}
+    b = {tuple(r) for r in streams.silver_flow_emitted(spark, small)
          .select("location_name", "window_start", "sample_count", "avg_speed_kmh").collect()}
     assert a == b
 
