@@ -9,12 +9,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app: str = "roadlake", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = False) -> SparkSession:
     """Return a session configured the way the jobs expect.
 
     UTC session time (column names promise UTC), adaptive execution with
     partition coalescing and skew-join splitting, and no web UI.
+    ``rocksdb_state`` keeps streaming state in RocksDB (off-heap, spills to
+    local disk) instead of executor memory, for windows over many locations.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -31,6 +36,9 @@ def build_session(app: str = "roadlake", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if rocksdb_state:
+        builder = (builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+                   .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"))
     return builder.getOrCreate()
 
 
