@@ -85,10 +85,14 @@ def silver_flow_emitted(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_late_data(spark: SparkSession, base: str) -> DataFrame:
-    """Per emitted window: readings the stream counted, readings that exist, and the difference."""
-    emitted = emitted_silver_windows(spark, base).select("location_name", "window_start",
-                                                          F.col("sample_count").alias("emitted_count"))
+    """Per emitted window: readings the stream counted, readings that exist, and the difference.
+
+    Covers the windows closed by the watermark in force in the last micro-batch,
+    which every run of the stream has emitted whatever happens after it.
+    """
     enriched = _enriched(spark, base)
+    covered = replay.covered_windows(emitted_silver_windows(spark, base), replay.last_batch_watermark(enriched))
+    emitted = covered.select("location_name", "window_start", F.col("sample_count").alias("emitted_count"))
     totals = (enriched.groupBy("location_name", F.window("event_time", catalog.WINDOW).start.alias("window_start"))
               .agg(F.count(F.lit(1)).alias("total_count")))
     out = emitted.join(totals, ["location_name", "window_start"], "left")
@@ -285,7 +289,8 @@ totals AS (SELECT location_name, {q.slot('event_time')} AS window_start, count(*
            FROM enriched GROUP BY ALL)
 SELECT e.location_name, e.window_start, e.sample_count AS emitted_count, t.total_count,
   t.total_count - e.sample_count AS dropped_count
-FROM emitted e LEFT JOIN totals t ON e.location_name = t.location_name AND e.window_start = t.window_start"""
+FROM emitted e LEFT JOIN totals t ON e.location_name = t.location_name AND e.window_start = t.window_start
+WHERE e.window_end <= (SELECT max(mx) FROM ivs WHERE iv < (SELECT max(iv) FROM ivs)) - INTERVAL 120 SECOND"""
 
 GOLD_FLOW_STREAM_SQL = f"""WITH {REPLAY_CTE}, {DIM_LOCATION_CTE}
 SELECT e.location_name, e.window_start AS window_start_utc,

@@ -76,3 +76,23 @@ def emitted_windows(rollup: DataFrame, high_water: int | None,
         return rollup.limit(0)
     final_wm = micros_literal(high_water - delay_seconds * 1_000_000)
     return rollup.filter(F.col("window_end") <= final_wm)
+
+
+def last_batch_watermark(rows: DataFrame, event_time: str = "event_time", arrival: str = "broker_ts",
+                         interval_seconds: int = catalog.WINDOW_SECONDS,
+                         delay_seconds: int = catalog.WATERMARK_SECONDS) -> int | None:
+    """Watermark in force in the last micro-batch (epoch microseconds): earlier batches' maximum minus lateness."""
+    iv = arrival_interval(arrival, interval_seconds)
+    per = rows.groupBy(iv.alias("interval")).agg(F.max(F.unix_micros(F.col(event_time))).alias("mx"))
+    last = per.agg(F.max("interval")).first()[0]
+    if last is None:
+        return None
+    before = per.filter(F.col("interval") < last).agg(F.max("mx")).first()[0]
+    return None if before is None else before - delay_seconds * 1_000_000
+
+
+def covered_windows(windows: DataFrame, watermark_micros: int | None) -> DataFrame:
+    """Windows ending at or before the given watermark (those every run of the stream has emitted)."""
+    if watermark_micros is None:
+        return windows.limit(0)
+    return windows.filter(F.col("window_end") <= micros_literal(watermark_micros))
