@@ -34,7 +34,11 @@ BACKFILL_LAST = dt.date(2025, 2, 7)
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int = 1) -> DataFrame:
-    """A landed table read as a file stream (new files in the folder become new batches)."""
+    """A landed table read as a file stream.
+
+    The file source watches folders; a landed table is one file, so it is named
+    by a glob pattern that matches only that file, with the folder as base path.
+    """
     schema = read_table(spark, base, name).schema
     pattern = os.path.join(base, f"{name[:-1]}[{name[-1]}].parquet")
     return (spark.readStream.schema(schema).option("basePath", base)
