@@ -203,6 +203,19 @@ def incident_episodes(spark: SparkSession, base: str) -> DataFrame:
     return ia.incident_episodes(_episode_input(spark, base))
 
 
+def incident_duration_profile(spark: SparkSession, base: str) -> DataFrame:
+    """How long incidents last per category group and city, over deduplicated episodes.
+
+    Episodes link the repeated sightings of one incident (gaps of at most 30
+    minutes); each carries the city of its reporting box, the smallest name
+    when nested boxes of different cities report it.
+    """
+    from roadlake.operators.enrich import city_lookup
+    reports = city_lookup(_episode_input(spark, base), "bbox_name", read_table(spark, base, "sites"))
+    episodes = ia.incident_episodes(reports, carry=("city",))
+    return ia.incident_duration_profile(episodes, read_table(spark, base, "category_seed"))
+
+
 def _episode_input(spark: SparkSession, base: str) -> DataFrame:
     from roadlake.functions.incidents import parse_instant
     pin_utc(spark)

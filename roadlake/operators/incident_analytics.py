@@ -31,15 +31,17 @@ def dedupe_incidents(reports: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_seen"))
 
 
-def incident_episodes(reports: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def incident_episodes(reports: DataFrame, gap_seconds: int = 1800, carry: tuple[str, ...] = ()) -> DataFrame:
     """Link sightings of one identity into episodes split by gaps over ``gap_seconds``.
 
     Sightings are first reduced to one row per identity and event time (so
     copies cost nothing in the ordered step); the gap rule is then a lag over
-    those distinct times and a running sum of episode starts.
+    those distinct times and a running sum of episode starts. Columns named in
+    ``carry`` (such as the city of the reporting box) are kept as their
+    smallest value per episode.
     """
     sightings = reports.groupBy(*IDENTITY, "event_time").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("delay_seconds").alias("_d"))
+        F.count(F.lit(1)).alias("_n"), F.max("delay_seconds").alias("_d"), *[F.min(c).alias(c) for c in carry])
     w = Window.partitionBy(*IDENTITY).orderBy("event_time")
     prev = F.lag("event_time").over(w)
     starts = sightings.withColumn(
@@ -49,10 +51,34 @@ def incident_episodes(reports: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     return (numbered.groupBy(*IDENTITY, "_episode").agg(
         F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
         F.countDistinct(slot_start(F.col("event_time"))).alias("polls"),
-        F.sum("_n").alias("reports"), F.max("_d").alias("max_delay_seconds"))
+        F.sum("_n").alias("reports"), F.max("_d").alias("max_delay_seconds"), *[F.min(c).alias(c) for c in carry])
         .drop("_episode"))
 
 
+def incident_duration_profile(episodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Episode durations per category group and city.
+
+    ``episodes``: output of :func:`incident_episodes` carrying ``city``;
+    ``groups``: category_raw, category_group. A duration is last minus first
+    sighting in minutes (0 for an episode seen in one poll). Counts, mean and
+    maximum are exact; the median and 90th percentile come from mergeable
+    quantile sketches (rank error 1/10,000), so a hot group is combined per
+    task before the one shuffle and never gathered into one task.
+    """
+    g = groups.groupBy(F.col("category_raw").alias("_cr")).agg(F.min("category_group").alias("_cg"))
+    minutes = (F.unix_seconds("last_seen") - F.unix_seconds("first_seen")) / 60.0
+    joined = (episodes.withColumn("_m", minutes)
+              .join(g, F.col("category") == F.col("_cr"), "left"))
+    return (joined.groupBy(F.coalesce(F.col("_cg"), F.lit("Unmapped")).alias("category_group"), "city")
+            .agg(F.count(F.lit(1)).alias("episodes"),
+                 F.sum(F.when(F.col("polls") == 1, 1).otherwise(0)).alias("single_poll_episodes"),
+                 F.avg("_m").alias("avg_minutes"),
+                 F.percentile_approx("_m", 0.5, 10000).alias("p50_minutes"),
+                 F.percentile_approx("_m", 0.9, 10000).alias("p90_minutes"),
+                 F.max("_m").alias("max_minutes"),
+                 F.sum("reports").cast("long").alias("reports")))
+
+
 def incident_hotspots(deduped: DataFrame, groups: DataFrame, cell_deg: float = 0.01) -> DataFrame:
     """Deduplicated incidents per grid cell and category group ('Unmapped' without a seed row).
 

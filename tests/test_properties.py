@@ -170,3 +170,46 @@ def test_backfill_equals_the_batch_rollup_of_the_range(spark, small):
         (F.col("window_start") >= F.lit(dt.datetime(2025, 2, 1, tzinfo=dt.timezone.utc)))
         & (F.col("window_start") < F.lit(dt.datetime(2025, 2, 8, tzinfo=dt.timezone.utc))))
     assert out == {(r.location_name, r.window_start): r.sample_count for r in roll.collect()}
+
+
+def test_duration_profile_matches_plain_episode_linking(spark, small):
+    from roadlake.operators.enrich import city_lookup
+    from roadlake.sources.tables import read_table
+
+    rows = (city_lookup(analytics._episode_input(spark, small), "bbox_name", read_table(spark, small, "sites"))
+            .select("category", "start_time", "from_location", "to_location", "lat", "lon",
+                    F.unix_seconds("event_time").alias("t"), "city").collect())
+    seed = {}
+    for r in read_table(spark, small, "category_seed").collect():
+        seed[r.category_raw] = min(seed.get(r.category_raw, r.category_group), r.category_group)
+    by_identity = {}
+    for r in rows:
+        by_identity.setdefault(tuple(r[:6]), []).append((r.t, r.city))
+    groups = {}
+    for ident, sightings in by_identity.items():
+        sightings.sort()
+        episodes, cur = [], None
+        for t, city in sightings:
+            if cur is None or t - cur["last"] > 1800:
+                cur = {"first": t, "last": t, "times": set(), "city": city, "n": 0}
+                episodes.append(cur)
+            cur["last"], cur["n"] = t, cur["n"] + 1
+            cur["times"].add(t - t % 900)
+            cur["city"] = min(cur["city"], city)
+        for e in episodes:
+            key = (seed.get(ident[0], "Unmapped"), e["city"])
+            groups.setdefault(key, []).append(((e["last"] - e["first"]) / 60.0, len(e["times"]), e["n"]))
+    got = analytics.incident_duration_profile(spark, small).collect()
+    assert len(got) == len(groups) > 0
+    for r in got:
+        eps = groups[(r.category_group, r.city)]
+        minutes = sorted(m for m, _, _ in eps)
+        n = len(minutes)
+        assert r.episodes == n
+        assert r.single_poll_episodes == sum(1 for _, p, _ in eps if p == 1)
+        assert r.reports == sum(k for _, _, k in eps)
+        assert r.max_minutes == minutes[-1]
+        assert math.isclose(r.avg_minutes, sum(minutes) / n, rel_tol=1e-9, abs_tol=1e-9)
+        for q, value in ((0.5, r.p50_minutes), (0.9, r.p90_minutes)):
+            ranks = [i + 1 for i, x in enumerate(minutes) if x == value]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= max(1, math.ceil(0.01 * n))
