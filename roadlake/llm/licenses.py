@@ -12,11 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm.textarrays import slices, word_bounds
+from roadlake.llm.textarrays import WORD_BYTES, slices, word_bounds
 
-# Words are letters, digits and all characters beyond ASCII.
-WORD_BYTES = np.zeros(256, dtype=bool)
-WORD_BYTES[48:58] = WORD_BYTES[65:91] = WORD_BYTES[97:123] = WORD_BYTES[128:] = True
 _GAP = rb"[\x00-\x2f\x3a-\x60\x7b-\x7f]+"
 _BEFORE, _AFTER = rb"(?<![0-9a-z\x80-\xff])", rb"(?![0-9a-z\x80-\xff])"
 

@@ -20,6 +20,10 @@ SHINGLE_WORDS = 5
 NOT_SPACE = np.ones(256, dtype=bool)
 NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 
+# Bytes of a word that punctuation ends too: letters, digits and all characters beyond ASCII.
+WORD_BYTES = np.zeros(256, dtype=bool)
+WORD_BYTES[48:58] = WORD_BYTES[65:91] = WORD_BYTES[97:123] = WORD_BYTES[128:] = True
+
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
