@@ -228,6 +228,18 @@ def similar_texts(docs: DataFrame, percent: int = 80, shingle: int = SHINGLE_WOR
         .alias("component_id"))
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The documents without near duplicates: of each component, the one with the smallest id stays.
+
+    Of rows that repeat both id and text, one stays. Rows without an id all stay.
+    """
+    alone = similar_texts(docs).where("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(alone, "doc_id", "left_semi")
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    kept = kept.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").drop("_copy")
+    return kept.union(docs.where("doc_id is null"))
+
+
 def document_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Components of near-duplicate documents over the whole documents table."""
     return similar_texts(spark.read.parquet(f"{sf_dir}/documents.parquet"))
