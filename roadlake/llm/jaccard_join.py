@@ -154,42 +154,66 @@ def _candidates(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     return shared.join(enough, ["set_id", "quota"]).select("signature", "set_id")
 
 
+def _rarest(contents: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set: any two similar sets have one of theirs in common.
+
+    ``rank`` counts from the rarest one, ``common`` is the mean number of sets
+    that a set's shingles occur in. Shingles of one set only are left out, but
+    for the first of each set.
+    """
+    rows = contents.select("set_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    rows = rows.withColumn("sets", F.count("*").over(Window.partitionBy("shingle")))
+    own = Window.partitionBy("set_id")
+    rows = rows.withColumn("rank", F.row_number().over(own.orderBy("sets", "shingle")))
+    rows = rows.withColumn("common", F.avg("sets").over(own))
+    return rows.where((F.col("size") * percent <= (F.col("size") - F.col("rank") + 1) * 100)
+                      & ((F.col("sets") > 1) | (F.col("rank") == 1)))
+
+
+def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add the component that each row's set belongs to as ``label``."""
+    return (rows.join(components(links), F.col("set_id") == F.col("node"), "left")
+            .withColumn("label", F.coalesce("root", "set_id")).drop("node", "root"))
+
+
 def _links(members: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     """Links that join all similar sets into the right components.
 
-    Every set is first compared with one pivot among those it shares a
-    signature with: the one with the fewest shingles of its own, which is the
-    likeliest original of a group of near copies. What that joins needs no
-    further comparison. Sets left outside their pivot's component are compared
-    with all the others under their signatures, unless the shingles found in no
-    other set already rule the pair out.
+    Comparing all pairs in a large group of near copies would take the square
+    of its size, and most of that for sets long joined. So each set is first
+    compared with one pivot among those it shares a signature with: the one
+    whose shingles are the most common, which is the likeliest original.
+    Sets left in other components are compared with one pivot for each of
+    their rarest shingles, such as the copy with the fewest further edits.
+    What is still apart then is compared in full, wherever two sets have one
+    of their rarest shingles in common and enough others left.
     """
-    own = (contents.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-           .agg(F.min("set_id").alias("set_id"), F.count("*").alias("n")).where("n = 1")
-           .groupBy("set_id").agg(F.count("*").alias("own")))
-    sizes = contents.select("set_id", F.size("shingles").cast("long").alias("size")).join(own, "set_id", "left")
-    sizes = sizes.select("set_id", "size", F.coalesce("own", F.lit(0)).alias("own"))
-    sizes = sizes.where((F.col("size") - F.col("own")) * 100 >= F.col("size") * percent)
-    rows = stage(members.join(sizes, "set_id"), "members")
-
-    same = Window.partitionBy("signature")
-    pivot = rows.select("set_id", F.min(F.struct("own", "set_id")).over(same).alias("pivot"))
-    nearest = pivot.groupBy("set_id").agg(F.min("pivot")["set_id"].alias("b")).withColumnRenamed("set_id", "a")
-    first = stage(_verified(nearest.where("a <> b"), contents, percent), "links")
-
-    labels = components(first)
-    rows = rows.join(labels, F.col("set_id") == F.col("node"), "left").withColumn("label", F.coalesce("root", "set_id"))
-    rows = stage(rows.withColumn("main", F.min(F.struct("own", "set_id", "label")).over(same)["label"])
-                 .select("signature", "set_id", "size", "own", "label", "main"), "labelled")
-    mixed_up = rows.where("label <> main").select("signature").distinct()
-    others = rows.join(mixed_up, "signature").alias("y")
-    common = F.least(F.col("x.size") - F.col("x.own"), F.col("y.size") - F.col("y.own"))
-    rest = (rows.where("label <> main").alias("x")
-            .join(others, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.label") != F.col("y.label"))
-                  & _similar(common, "x.size", "y.size", percent))
-            .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b"))
-            .distinct())
-    return first.union(_verified(rest, contents, percent))
+    rarest = stage(_rarest(contents, percent), "rarest")
+    first_of = lambda by: F.min(F.struct((-F.col("common")).alias("order"), "set_id")).over(Window.partitionBy(by))["set_id"]
+    sizes = rarest.where("rank = 1").select("set_id", "common")
+    pivots = (members.join(sizes, "set_id").withColumn("pivot", first_of("signature"))
+              .join(sizes.select(F.col("set_id").alias("pivot"), F.col("common").alias("of_pivot")), "pivot")
+              .groupBy("set_id").agg(F.max(F.struct("of_pivot", "pivot"))["pivot"].alias("b"))
+              .select(F.col("set_id").alias("a"), "b").where("a <> b"))
+    links = stage(_verified(pivots, contents, percent), "links")
+
+    rows = stage(_labelled(rarest.where("sets > 1"), links), "labelled")
+    of_pivot = F.min(F.struct((-F.col("common")).alias("order"), "set_id", "label")).over(Window.partitionBy("shingle"))
+    pairs = (rows.withColumn("pivot", of_pivot).where("label <> pivot.label")
+             .select(F.col("set_id").alias("a"), F.col("pivot.set_id").alias("b")).distinct())
+    links = stage(links.union(_verified(pairs, contents, percent)), "links")
+
+    rows = _labelled(rows.drop("label"), links)
+    rows = stage(rows.withColumn("main", F.min("label").over(Window.partitionBy("shingle"))), "labelled")
+    most = F.least(F.col("x.size") - F.col("x.rank"), F.col("y.size") - F.col("y.rank")) + 1
+    others = rows.join(rows.where("label <> main").select("shingle").distinct(), "shingle", "left_semi")
+    pairs = (rows.where("label <> main").alias("x")
+             .join(others.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
+                   & _similar(most, "x.size", "y.size", percent))
+             .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b"))
+             .distinct())
+    pairs = stage(pairs, "pairs")
+    return links.union(_verified(pairs, contents, percent))
 
 
 def similar_texts(docs: DataFrame, percent: int = 80, shingle: int = SHINGLE_WORDS,

@@ -20,12 +20,12 @@ def _repeated_words() -> Column:
     Sorting (hash, position) puts equal windows side by side. Their positions,
     in order, each cover the words up to the next one, a window's length at most.
     """
-    at = F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    at = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     flags = F.zip_with(at, F.slice(at, 2, F.size(at)), lambda x, y: F.coalesce(x["h"] == y["h"], F.lit(False)))
     flagged = F.zip_with(F.zip_with(at, flags, lambda x, same: F.struct(x["i"].alias("i"), same.alias("next"))),
                          F.concat(F.array(F.lit(False)), flags),
                          lambda x, same: F.when(x["next"] | same, x["i"]))
-    places = F.array_sort(F.array_compact(flagged))
+    places = F.sort_array(F.array_compact(flagged))
     gaps = F.zip_with(places, F.slice(places, 2, F.size(places)),
                       lambda a, b: F.coalesce(F.least(b - a, F.lit(_WINDOW)), F.lit(_WINDOW)))
     return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)

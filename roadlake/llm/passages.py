@@ -97,15 +97,18 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(content, bands) of every paragraph."""
+    """(doc_id, content, bands) of every paragraph."""
     for batch in batches:
-        for part in slices(batch.column(0)):
-            each = [Paragraphs(code) for code in _texts(words(part))]
-            each = [p for p in each if len(p.position)]
+        for part in slices(batch.column(1)):
+            each = [(row, Paragraphs(code)) for row, code in enumerate(_texts(words(part)), part.first_row)]
+            each = [(row, p) for row, p in each if len(p.position)]
             if each:
+                rows = np.repeat([row for row, _ in each], [len(p.position) for _, p in each])
+                bands = np.concatenate([p.bands() for _, p in each])
+                ends = pa.array(np.arange(len(bands) + 1, dtype=np.int32) * BANDS)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(np.concatenate([p.content for p in each]))),
-                     lists([row for p in each for row in p.bands()])], ["content", "bands"])
+                    [batch.column(0).take(pa.array(rows)), pa.array(signed(np.concatenate([p.content for _, p in each]))),
+                     pa.ListArray.from_arrays(ends, pa.array(signed(bands.ravel())))], ["doc_id", "content", "bands"])
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,16 +129,17 @@ def _similar_contents(texts: DataFrame, places: DataFrame) -> DataFrame:
     """Links (a, b) between the codes of different but similar paragraphs.
 
     Within a band, each paragraph is compared with the first one and with the
-    one before it, in the order of their codes.
+    one before it, in the order of their codes, unless both are of one
+    document, where paragraphs overlap.
     """
-    banded = texts.select("text").mapInArrow(_banded, "content long, bands array<long>")
-    order = Window.partitionBy("band").orderBy("content")
-    rows = (banded.select(F.explode("bands").alias("band"), "content")
-            .withColumn("first", F.first("content").over(order))
-            .withColumn("previous", F.lag("content").over(order))
-            .where("content <> first"))
-    pairs = (rows.select(F.col("content").alias("a"), F.explode(F.array("first", "previous")).alias("b"))
-             .where("a <> b").distinct())
+    banded = texts.mapInArrow(_banded, "doc_id long, content long, bands array<long>")
+    order = Window.partitionBy("band").orderBy("content", "doc_id")
+    own = F.struct("content", "doc_id")
+    rows = (banded.select(F.explode("bands").alias("band"), "content", "doc_id")
+            .withColumn("others", F.array(F.first(own).over(order), F.lag(own).over(order)))
+            .select("content", "doc_id", F.explode("others").alias("other")))
+    pairs = (rows.where("other.content <> content and other.doc_id <> doc_id")
+             .select(F.col("content").alias("a"), F.col("other.content").alias("b")).distinct())
     pairs = stage(pairs, "pairs")
 
     wanted = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
