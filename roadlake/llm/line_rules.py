@@ -12,20 +12,23 @@ LINE_DOCUMENTS = 10
 LINE_PERCENT = 1
 MOST_COMMON_PERCENT = 80
 _WINDOW = 5
+_PLACE_BITS = 24
 
 
 def _repeated_words() -> Column:
     """Words inside windows found twice or more, from the column ``_windows`` of window hashes.
 
-    Sorting (hash, position) puts equal windows side by side. Their positions,
-    in order, each cover the words up to the next one, a window's length at most.
+    Sorting brings equal windows together: a number holds the upper bits of a
+    window's hash above its position, and neighbours with the same upper bits
+    are equal if their whole hashes are. The positions found, in order, each
+    cover the words up to the next one, a window's length at most.
     """
-    at = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    flags = F.zip_with(at, F.slice(at, 2, F.size(at)), lambda x, y: F.coalesce(x["h"] == y["h"], F.lit(False)))
-    flagged = F.zip_with(F.zip_with(at, flags, lambda x, same: F.struct(x["i"].alias("i"), same.alias("next"))),
-                         F.concat(F.array(F.lit(False)), flags),
-                         lambda x, same: F.when(x["next"] | same, x["i"]))
-    places = F.sort_array(F.array_compact(flagged))
+    place = F.lit((1 << _PLACE_BITS) - 1)
+    at = F.transform(F.sort_array(F.transform("_windows", lambda h, i: h.bitwiseOR(place).bitwiseXOR(place).bitwiseOR(i))),
+                     lambda x: x.bitwiseAND(place).cast("int"))
+    pairs = F.zip_with(at, F.slice(at, 2, F.size(at)), lambda a, b: F.when(
+        F.get("_windows", a) == F.get("_windows", b), F.array(a, b)))
+    places = F.sort_array(F.array_distinct(F.flatten(F.array_compact(pairs))))
     gaps = F.zip_with(places, F.slice(places, 2, F.size(places)),
                       lambda a, b: F.coalesce(F.least(b - a, F.lit(_WINDOW)), F.lit(_WINDOW)))
     return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
