@@ -29,6 +29,7 @@ minute minutes min hour hours day days week weeks month months year years dollar
 percent degree degrees celsius fahrenheit watt watts kw kwh volt volts amp amps hz khz mhz ghz byte bytes kb mb gb tb
 kmh mph""".split()
 _UNIT_CODES = np.sort(np.array([code_of(unit) for unit in UNITS], dtype=np.uint64))
+_STOPS = np.isin(np.arange(256), list(b".!?:\n\r"))
 NUMBER, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
@@ -42,7 +43,7 @@ def templates(part: Slice) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
     found = words(part, WORD_BYTES)
     digits = np.concatenate([[0], np.cumsum((part.data >= 48) & (part.data < 58))])
     number = digits[found.end] > digits[found.start]
-    stops = np.concatenate([[0], np.cumsum(np.isin(part.data, list(b".!?:\n\r")))])
+    stops = np.concatenate([[0], np.cumsum(_STOPS[part.data])])
     head = part.data[found.start]
     second = part.data[np.minimum(found.start + 1, len(part.data) - 1)] if len(head) else head
     # Capitals are A-Z and, of two bytes, the Latin letters from À to Þ.
@@ -53,7 +54,7 @@ def templates(part: Slice) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
     kind = np.zeros(len(head), dtype=np.uint64)
     kind[capital & ~opens] = NAME
     kind[number] = NUMBER
-    unit = np.isin(found.code, _UNIT_CODES)
+    unit = _among(found.code, _UNIT_CODES)
     unit[1:] &= number[:-1]
     kind[unit & ~opens] = UNIT
     for a, b in zip(found.first[:-1].tolist(), found.first[1:].tolist()):
@@ -73,6 +74,13 @@ def _windows(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes[at], at
 
 
+def _among(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which codes are among the sorted wanted ones."""
+    if not len(wanted):
+        return np.zeros(len(codes), dtype=bool)
+    return wanted[np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)] == codes
+
+
 def _window_rows(wanted: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, template, place, word, slots) of each window, or of those with a wanted template."""
     for batch in batches:
@@ -81,7 +89,7 @@ def _window_rows(wanted: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -
             for row, (tokens, values, at) in enumerate(templates(part), part.first_row):
                 code, place = _windows(tokens)
                 if wanted is not None:
-                    hit = np.isin(code, wanted)
+                    hit = _among(code, wanted)
                     code, place = code[hit], place[hit]
                 rows += [row] * len(code)
                 codes.append(code), places.append(place), starts.append(at[place] if len(place) else place)

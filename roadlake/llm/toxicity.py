@@ -16,7 +16,7 @@ from roadlake.llm.textarrays import WORD_BYTES, Slice, lists, slices, words
 SAMPLE_ROWS = 10_000
 FEATURES = 4096
 PREFIX_BYTES = (4, 5)
-LEAST_DEVIATIONS = 4.0
+LEAST_DEVIATIONS = 3.5
 GRADES = 4
 
 
