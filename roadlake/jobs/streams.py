@@ -60,11 +60,10 @@ def _enriched(spark: SparkSession, base: str, readings: DataFrame | None = None)
 
 
 def emitted_silver_windows(spark: SparkSession, base: str) -> DataFrame:
-    """Windows the 15-minute-trigger stream with a 2-minute watermark emits over all readings."""
+    """Windows the 15-minute-trigger stream with a 2-minute watermark has emitted after its last micro-batch."""
     enriched = _enriched(spark, base)
     kept = replay.admitted(enriched)
-    high_water = replay.max_event_time(enriched)
-    return replay.emitted_windows(rollup.flow_window_rollup(kept), high_water)
+    return replay.covered_windows(rollup.flow_window_rollup(kept), replay.last_batch_watermark(enriched))
 
 
 def _write_silver(windows: DataFrame, path: str) -> None:
@@ -95,8 +94,7 @@ def stream_late_data(spark: SparkSession, base: str) -> DataFrame:
     which every run of the stream has emitted whatever happens after it.
     """
     enriched = _enriched(spark, base)
-    covered = replay.covered_windows(emitted_silver_windows(spark, base), replay.last_batch_watermark(enriched))
-    emitted = covered.select("location_name", "window_start", F.col("sample_count").alias("emitted_count"))
+    emitted = emitted_silver_windows(spark, base).select("location_name", "window_start", F.col("sample_count").alias("emitted_count"))
     totals = (enriched.groupBy("location_name", F.window("event_time", catalog.WINDOW).start.alias("window_start"))
               .agg(F.count(F.lit(1)).alias("total_count")))
     out = emitted.join(totals, ["location_name", "window_start"], "left")
@@ -108,7 +106,7 @@ def silver_flow_resumed(spark: SparkSession, base: str) -> DataFrame:
     """Silver flow replayed in batch over two runs split at 2025-02-15 (arrival), resumed from a checkpoint.
 
     The first run writes what the stream carries across a restart: the rows
-    of windows it admitted and its high-water event time. The second run
+    of windows it admitted and the greatest event time of each arrival interval. The second run
     starts from that checkpoint; the silver rows written over both runs equal
     one uninterrupted run.
     """
@@ -119,18 +117,14 @@ def silver_flow_resumed(spark: SparkSession, base: str) -> DataFrame:
     second = _enriched(spark, base, readings.filter(F.col("broker_ts") >= cut))
 
     state = os.path.join(root, "checkpoint")
-    high1 = replay.max_event_time(first)
     replay.admitted(first).write.parquet(os.path.join(state, "admitted"))
-    spark.createDataFrame([(high1,)], "high_water long").write.parquet(os.path.join(state, "high_water"))
+    replay.interval_maxima(first).write.parquet(os.path.join(state, "maxima"))
 
-    carried = spark.read.parquet(os.path.join(state, "high_water")).first()[0]
-    kept2 = replay.admitted(second, carried_max=carried)
-    high2 = replay.max_event_time(second)
-    known = [h for h in (carried, high2) if h is not None]
-    high = max(known) if known else None
+    kept2 = replay.admitted(second, earlier=spark.read.parquet(os.path.join(state, "maxima")))
+    last = replay.last_batch_watermark(first.unionByName(second))
     kept = spark.read.parquet(os.path.join(state, "admitted")).unionByName(kept2)
     path = os.path.join(root, "silver_flow")
-    _write_silver(replay.emitted_windows(rollup.flow_window_rollup(kept), high), path)
+    _write_silver(replay.covered_windows(rollup.flow_window_rollup(kept), last), path)
     return spark.read.parquet(path).select("location_name", "window_start", "sample_count", "avg_speed_kmh")
 
 
@@ -158,14 +152,13 @@ def backfill_silver(spark: SparkSession, base: str, silver_path: str, first: dt.
 
 
 def gold_flow_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Flow facts of the emitted windows, loaded idempotently (a second load adds nothing)."""
+    """Flow facts of the emitted windows, loaded if absent."""
     d = Dimensions(spark, base)
     windows = emitted_silver_windows(spark, base)
     fact = facts.fact_traffic_flow(windows, d.date, d.time, d.location)
     path = os.path.join(run_dir(spark, "gold_flow"), "fact_traffic_flow")
     keys = ["location_name", "window_start_utc"]
-    for _ in range(2):
-        rules.load_if_absent(spark, fact, path, keys, "flow_sk")
+    rules.load_if_absent(spark, fact, path, keys, "flow_sk", within="date_key")
     return spark.read.parquet(path).select("location_name", "window_start_utc", "date_key", "time_key",
                                            "location_sk", "sample_count")
 
@@ -274,13 +267,13 @@ def incident_load_replay(spark: SparkSession, base: str) -> DataFrame:
 
 REPLAY_CTE = f"""{q.ENRICHED_FLOW_CTE},
 ivs AS (SELECT floor(epoch_us(broker_ts) / 900000000) AS iv, max(event_time) AS mx FROM enriched GROUP BY 1),
-wm AS (SELECT iv, max(mx) OVER (ORDER BY iv ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+wm AS (SELECT iv, max(mx) OVER (ORDER BY iv RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
                   - INTERVAL 120 SECOND AS watermark FROM ivs),
 admitted AS (SELECT e.* FROM enriched e JOIN wm ON floor(epoch_us(e.broker_ts) / 900000000) = wm.iv
              WHERE wm.watermark IS NULL OR {q.slot('e.event_time')} + INTERVAL 15 MINUTE > wm.watermark),
 {q.rollup_over('admitted', 'arollup')},
 emitted AS (SELECT * FROM arollup
-            WHERE window_end <= (SELECT max(event_time) FROM enriched) - INTERVAL 120 SECOND)"""
+            WHERE window_end <= (SELECT max(mx) FROM ivs WHERE iv < (SELECT max(iv) FROM ivs)) - INTERVAL 120 SECOND)"""
 
 SILVER_FLOW_EMITTED_SQL = f"""WITH {REPLAY_CTE}
 SELECT location_name, city, window_start, window_end, avg_speed_kmh, sample_count FROM emitted"""
@@ -293,8 +286,7 @@ totals AS (SELECT location_name, {q.slot('event_time')} AS window_start, count(*
            FROM enriched GROUP BY ALL)
 SELECT e.location_name, e.window_start, e.sample_count AS emitted_count, t.total_count,
   t.total_count - e.sample_count AS dropped_count
-FROM emitted e LEFT JOIN totals t ON e.location_name = t.location_name AND e.window_start = t.window_start
-WHERE e.window_end <= (SELECT max(mx) FROM ivs WHERE iv < (SELECT max(iv) FROM ivs)) - INTERVAL 120 SECOND"""
+FROM emitted e LEFT JOIN totals t ON e.location_name = t.location_name AND e.window_start = t.window_start"""
 
 GOLD_FLOW_STREAM_SQL = f"""WITH {REPLAY_CTE}, {DIM_LOCATION_CTE}
 SELECT e.location_name, e.window_start AS window_start_utc,

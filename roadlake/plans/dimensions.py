@@ -138,11 +138,15 @@ def location_scd2(dim: DataFrame, changes: DataFrame) -> DataFrame:
 
     Each change carries the full attribute set, so the state after a change is
     that change's attributes; a change opens a version exactly when its
-    attributes differ (null-safe) from the state before it.
+    attributes differ (null-safe) from the state before it. Changes up to the
+    day of the last applied one have been applied, so sending them again adds
+    nothing.
     """
     current = dim.filter(F.col("is_current"))
-    keys = current.select(F.col("location_key").alias("site_name"))
-    applicable = changes.join(keys, "site_name", "left_semi")
+    keys = current.select(F.col("location_key").alias("site_name"),
+                          F.when(F.col("version_number") > 1, F.col("valid_from")).alias("_applied"))
+    applicable = (changes.join(keys, "site_name")
+                  .where(F.col("_applied").isNull() | (utc_date(F.col("changed_at")) > F.col("_applied"))))
 
     base_state = current.select(
         F.col("location_key").alias("site_name"), F.lit(None).cast("timestamp").alias("changed_at"),

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.operators.keys import ordinal
-
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
 
@@ -51,34 +49,45 @@ def flow_fact_violations(fact: DataFrame, dim_location: DataFrame, dim_date: Dat
     return stacked.unionByName(dup)
 
 
+def with_keys(rows: DataFrame, sk_col: str, start: int = 0) -> DataFrame:
+    """Give every row a key of its own from ``start`` on; keys have gaps and no order, so no row moves."""
+    return rows.withColumn(sk_col, (F.monotonically_increasing_id() + F.lit(start)).cast("long"))
+
+
+def next_key(table: DataFrame | None, sk_col: str) -> int:
+    """A number above all keys of a table."""
+    return 0 if table is None else (table.agg(F.max(sk_col)).first()[0] or 0) + 1
+
+
 def insert_if_absent(target: DataFrame | None, rows: DataFrame, keys: list[str], sk_col: str,
-                     loaded_at_col: str = "inserted_at") -> DataFrame:
+                     loaded_at_col: str = "inserted_at", within: str | None = None) -> DataFrame:
     """New rows of ``rows`` whose natural key is not in ``target``.
 
-    They get surrogate keys after the largest in the target (numbered in key
-    order, so a recomputation gives the same keys) and a load time. Keys
+    They get surrogate keys above those of the target and a load time. Keys
     already present keep the target's row, even when the new values differ.
-    Rows repeated within ``rows`` under one key are loaded once.
+    Rows repeated within ``rows`` under one key are loaded once. With
+    ``within``, a column that follows from the key such as its date, only
+    target rows between its bounds in ``rows`` are compared.
     """
     fresh = rows.dropDuplicates(keys)
-    start = 1
     if target is not None:
-        fresh = fresh.join(target.select(*keys), keys, "left_anti")
-        start = (target.agg(F.max(sk_col)).first()[0] or 0) + 1
-    numbered = ordinal(fresh, keys, sk_col, start=start)
-    return numbered.withColumn(sk_col, F.col(sk_col).cast("long")).withColumn(
-        loaded_at_col, F.current_timestamp())
+        known = target
+        if within:
+            low, high = rows.agg(F.min(within), F.max(within)).first()
+            known = target.where(F.col(within).isNull() | F.col(within).between(F.lit(low), F.lit(high)))
+        fresh = fresh.join(known.select(*keys), keys, "left_anti")
+    return with_keys(fresh, sk_col, next_key(target, sk_col)).withColumn(loaded_at_col, F.current_timestamp())
 
 
 def load_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], sk_col: str,
-                   loaded_at_col: str = "inserted_at") -> int:
+                   loaded_at_col: str = "inserted_at", within: str | None = None) -> int:
     """Append the absent rows to the Parquet table at ``path``; returns the rows appended.
 
-    Replaying the same rows appends nothing, so a retried batch is harmless.
-    Assumes a single writer per table.
+    Loading the same rows again appends nothing, whatever batch, run or
+    checkpoint they come from. Assumes a single writer per table.
     """
     target = spark.read.parquet(path) if path_exists(spark, path) else None
-    new = insert_if_absent(target, rows, keys, sk_col, loaded_at_col)
+    new = insert_if_absent(target, rows, keys, sk_col, loaded_at_col, within)
     if target is not None:
         new = new.select(*target.columns)
     new = new.persist()

@@ -49,28 +49,32 @@ INCIDENT_FIELDS = [
 FAILURES = ("null_value", "bad_frame", "wrong_schema", "bad_payload", "bad_field")
 
 
-def read_topic(spark: SparkSession, source: str, topic: str, max_per_trigger: int = 1000,
-               fmt: str = "kafka", options: dict | None = None) -> DataFrame:
+def read_topic(spark: SparkSession, source: str, topic: str, max_per_trigger: int | None = 1000,
+               fmt: str = "kafka", options: dict | None = None, tolerate_loss: bool = True) -> DataFrame:
     """Stream one topic with the message columns, at most ``max_per_trigger`` per trigger.
 
     ``fmt='kafka'`` subscribes to ``topic`` at ``source`` (bootstrap servers)
-    from the latest offset, tolerating lost data, and renames the Kafka
-    columns. ``fmt='parquet'`` reads landed message files under ``source``,
+    from the latest offset and renames the Kafka columns; messages that the
+    broker dropped before they were read end the stream unless
+    ``tolerate_loss``. ``fmt='parquet'`` reads landed message files under ``source``,
     one file per trigger, so writing files of at most ``max_per_trigger``
     messages gives the same intake bound.
     """
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", source).option("subscribe", topic)
-                  .option("startingOffsets", "latest").option("failOnDataLoss", "false")
-                  .option("maxOffsetsPerTrigger", str(max_per_trigger)))
+                  .option("startingOffsets", "latest").option("failOnDataLoss", str(not tolerate_loss).lower()))
+        if max_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         raw = reader.load()
         return raw.select("topic", F.col("partition").alias("kafka_partition"),
                           F.col("offset").alias("msg_offset"), F.col("key").alias("msg_key"),
                           F.col("value").alias("msg_value"), F.col("timestamp").alias("broker_ts"))
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", "1")
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if max_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", "1")
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.format(fmt).load(source).filter(F.col("topic") == topic)

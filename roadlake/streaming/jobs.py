@@ -3,9 +3,10 @@
 Bronze archives decoded records unfiltered; silver enriches them (flow is
 rolled up to 15-minute windows under a 2-minute watermark, append mode);
 gold resolves surrogate keys in ``foreachBatch`` and loads the facts. Every
-query has its own checkpoint, and every gold load is replay-safe: a batch
-writes its facts under its batch id with overwrite, so re-running a batch
-after a failure replaces its own output instead of adding to it.
+query has its own checkpoint, and every gold load can be repeated: facts with a
+natural key are loaded if absent, whatever batch or checkpoint they come from.
+Reports without an identity are written under their stream's id and batch, so
+a batch that runs again replaces its own output and nothing else.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from roadlake import catalog
 from roadlake.functions.timeparts import utc_date, utc_date_of_ms
 from roadlake.operators import enrich, facts, rollup
-from roadlake.operators.keys import ordinal
+from roadlake.plans.rules import load_if_absent, next_key, path_exists, with_keys
 
 log = logging.getLogger("roadlake.streaming")
 
@@ -89,21 +90,9 @@ def silver_flow_windows(readings: DataFrame, sites: DataFrame, watermark: str =
     return out.withColumn("window_date", utc_date(F.col("window_start")))
 
 
-def single_watermark(spark: SparkSession) -> None:
-    """Drop late rows against the watermark in force in their own batch.
-
-    With several stateful operators allowed, Spark filters late rows against
-    the previous batch's watermark, so a row can count although its window
-    already ended before the current watermark. The flow rollup is the only
-    stateful operator of its query, and its rule is the current watermark.
-    """
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-
-
 def silver_flow(readings: DataFrame, sites: DataFrame, path: str, checkpoint: str,
                 trigger: dict | None = None, watermark: str = catalog.WATERMARK) -> StreamingQuery:
     """Emit each closed window once, to Parquet partitioned by city (and window date)."""
-    single_watermark(readings.sparkSession)
     windows = silver_flow_windows(count_batches(readings), sites, watermark)
     writer = (windows.writeStream.format("parquet").outputMode("append").option("path", path)
               .option("checkpointLocation", checkpoint).partitionBy("city", "window_date"))
@@ -122,18 +111,20 @@ def silver_incidents(reports: DataFrame, sites: DataFrame, path: str, checkpoint
 DimensionReader = Callable[[SparkSession], dict]
 
 
-def write_batch_partition(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Overwrite this batch's own partition: a replay of the batch replaces, never adds."""
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+def write_batch_partition(batch: DataFrame, path: str, batch_id: int, run_id: str | None = None) -> None:
+    """Overwrite this batch's own partition: a replay of the batch replaces, never adds.
 
+    ``run_id`` keeps apart the batches of streams with different checkpoints.
+    """
+    parts = {"run_id": F.lit(run_id)} if run_id else {}
+    parts["batch_id"] = F.lit(batch_id).cast("long")
+    (batch.withColumns(parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
 
-def _surrogate(batch: DataFrame, batch_id: int, order: list[str], col: str) -> DataFrame:
-    """Deterministic key: batch id in the high bits, position within the batch below."""
-    keyed = ordinal(batch, order, "_pos")
-    return keyed.withColumn(col, (F.lit(batch_id).cast("long") * F.lit(1 << 32) + F.col("_pos")).cast("long")
-                            ).drop("_pos")
+
+def stream_id(spark: SparkSession) -> str:
+    """Id of the stream whose batch is being processed; it is kept in the checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
 
 
 def flow_fact_loader(fact_path: str, read_dimensions: DimensionReader) -> Callable[[DataFrame, int], None]:
@@ -149,8 +140,7 @@ def flow_fact_loader(fact_path: str, read_dimensions: DimensionReader) -> Callab
                 return
             dims = read_dimensions(spark)  # afresh per batch: new dimension rows apply without restart
             fact = facts.fact_traffic_flow(windows.drop("window_date"), dims["date"], dims["time"], dims["location"])
-            fact = _surrogate(fact, batch_id, ["location_name", "window_start_utc"], "flow_sk")
-            write_batch_partition(fact.withColumn("inserted_at", F.current_timestamp()), fact_path, batch_id)
+            load_if_absent(spark, fact, fact_path, ["location_name", "window_start_utc"], "flow_sk", within="date_key")
         finally:
             windows.unpersist()
 
@@ -158,8 +148,12 @@ def flow_fact_loader(fact_path: str, read_dimensions: DimensionReader) -> Callab
 
 
 def incident_fact_loader(fact_path: str, read_dimensions: DimensionReader,
-                         keep: tuple[str, ...] = ()) -> Callable[[DataFrame, int], None]:
-    """foreachBatch callback loading enriched reports into the incident fact table."""
+                         keep: tuple[str, ...] = (), keys: tuple[str, ...] = ()) -> Callable[[DataFrame, int], None]:
+    """foreachBatch callback loading enriched reports into the incident fact table.
+
+    ``keys`` are the kept columns that identify a report, such as its topic,
+    partition and offset.
+    """
     from roadlake.functions.geo import point_geometry
 
     def load(reports: DataFrame, batch_id: int) -> None:
@@ -174,10 +168,14 @@ def incident_fact_loader(fact_path: str, read_dimensions: DimensionReader,
             enriched = enrich.enrich_incidents(reports, dims["sites"])
             fact = facts.fact_incidents(enriched, dims["date"], dims["time"], dims["location"], dims["category"],
                                         keep=keep)
-            fact = _surrogate(fact.withColumn("_rid", F.monotonically_increasing_id()), batch_id, ["_rid"],
-                              "incident_sk").drop("_rid")
-            fact = fact.withColumns({"geom": point_geometry("lat", "lon"), "inserted_at": F.current_timestamp()})
-            write_batch_partition(fact, fact_path, batch_id)
+            fact = fact.withColumn("geom", point_geometry("lat", "lon"))
+            if keys:
+                load_if_absent(spark, fact, fact_path, list(keys), "incident_sk", within="date_key")
+                return
+            loaded = spark.read.parquet(fact_path) if path_exists(spark, fact_path) else None
+            fact = with_keys(fact, "incident_sk", next_key(loaded, "incident_sk"))
+            write_batch_partition(fact.withColumn("inserted_at", F.current_timestamp()), fact_path, batch_id,
+                                  stream_id(spark))
         finally:
             reports.unpersist()
 
@@ -186,7 +184,6 @@ def incident_fact_loader(fact_path: str, read_dimensions: DimensionReader,
 
 def gold_flow(readings: DataFrame, sites: DataFrame, fact_path: str, checkpoint: str,
               read_dimensions: DimensionReader, trigger: dict | None = None) -> StreamingQuery:
-    single_watermark(readings.sparkSession)
     windows = silver_flow_windows(readings, sites)
     writer = (windows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(flow_fact_loader(fact_path, read_dimensions)))
@@ -194,9 +191,10 @@ def gold_flow(readings: DataFrame, sites: DataFrame, fact_path: str, checkpoint:
 
 
 def gold_incidents(reports: DataFrame, fact_path: str, checkpoint: str, read_dimensions: DimensionReader,
-                   trigger: dict | None = None, keep: tuple[str, ...] = ()) -> StreamingQuery:
+                   trigger: dict | None = None, keep: tuple[str, ...] = (),
+                   keys: tuple[str, ...] = ()) -> StreamingQuery:
     writer = (reports.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(incident_fact_loader(fact_path, read_dimensions, keep)))
+              .foreachBatch(incident_fact_loader(fact_path, read_dimensions, keep, keys)))
     return _trigger(writer, trigger).start()
 
 

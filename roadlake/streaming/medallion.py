@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlake import catalog
+from roadlake.sources import avro
 from roadlake.sources import topics as tp
 from roadlake.sources.tables import read_dimension
 from roadlake.streaming import jobs
@@ -27,7 +28,9 @@ class MedallionConfig:
     ``source`` is the Kafka bootstrap address (``fmt='kafka'``) or a landed
     message folder (``fmt='parquet'``); ``root`` holds the layers and their
     checkpoints; ``warehouse`` holds the dimension tables written by the
-    bootstrap, and gold runs only when it is set.
+    bootstrap, and gold runs only when it is set. A trigger takes in all
+    messages that wait, unless ``max_per_trigger`` bounds them. ``encoding`` is
+    that of the records, ``json`` or ``avro``.
     """
 
     source: str
@@ -36,7 +39,8 @@ class MedallionConfig:
     warehouse: str | None = None
     fmt: str = "kafka"
     trigger: dict | None = None
-    max_per_trigger: int = 1000
+    max_per_trigger: int | None = None
+    encoding: str = "json"
 
 
 def dimension_reader(warehouse: str, sites_path: str):
@@ -55,11 +59,13 @@ def dimension_reader(warehouse: str, sites_path: str):
 
 
 def _decoded(spark: SparkSession, cfg: MedallionConfig, topic: str) -> tuple[DataFrame, DataFrame]:
-    msgs = tp.read_topic(spark, cfg.source, topic, cfg.max_per_trigger, cfg.fmt)
-    if topic == catalog.FLOW_TOPIC:
-        classified, fields = tp.decode_flow(msgs), tp.FLOW_FIELDS
+    msgs = tp.read_topic(spark, cfg.source, topic, cfg.max_per_trigger, cfg.fmt, tolerate_loss=False)
+    flow = topic == catalog.FLOW_TOPIC
+    if cfg.encoding == "avro":
+        classified = avro.decode_flow_avro(msgs) if flow else avro.decode_incidents_avro(msgs)
     else:
-        classified, fields = tp.decode_incidents(msgs), tp.INCIDENT_FIELDS
+        classified = tp.decode_flow(msgs) if flow else tp.decode_incidents(msgs)
+    fields = tp.FLOW_FIELDS if flow else tp.INCIDENT_FIELDS
     return tp.decoded(classified, fields), tp.dead_letters(classified)
 
 
@@ -78,7 +84,7 @@ def medallion_streams(spark: SparkSession, cfg: MedallionConfig) -> list[Streami
         started.append(jobs.bronze_archive(records.drop("topic", "kafka_partition", "msg_offset"),
                                            paths[f"bronze_{layer}"], _ck(cfg, f"bronze_{layer}"), cfg.trigger))
         _, letters = _decoded(spark, cfg, topic)
-        started.append(letters.writeStream.format("parquet").outputMode("append")
+        started.append(tp.dead_letter_value(letters).writeStream.format("parquet").outputMode("append")
                        .option("path", os.path.join(cfg.root, f"dead_letters_{layer}"))
                        .option("checkpointLocation", _ck(cfg, f"dead_letters_{layer}"))
                        .trigger(**(cfg.trigger or jobs.DEFAULT_TRIGGER)).start())
@@ -98,8 +104,9 @@ def medallion_streams(spark: SparkSession, cfg: MedallionConfig) -> list[Streami
                 started.append(jobs.gold_flow(body, sites, paths["fact_traffic_flow"], _ck(cfg, "gold_flow"),
                                               reader, cfg.trigger))
             else:
-                started.append(jobs.gold_incidents(body, paths["fact_incidents"], _ck(cfg, "gold_incidents"),
-                                                   reader, cfg.trigger))
+                identity = ("topic", "kafka_partition", "msg_offset")
+                started.append(jobs.gold_incidents(records, paths["fact_incidents"], _ck(cfg, "gold_incidents"),
+                                                   reader, cfg.trigger, keep=identity, keys=identity))
     return started
 
 

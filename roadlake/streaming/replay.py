@@ -3,9 +3,9 @@
 The silver stream fires every 15 minutes, so its micro-batch ``b`` holds the
 rows that arrived (``broker_ts``) in the b-th 15-minute interval. The
 watermark in force in a batch is the greatest event time of all earlier
-batches minus the allowed lateness, and a row is dropped when its window
-ends at or before that watermark. Those rules depend only on per-interval
-maxima, so the rows a stream admits can be computed in one batch job:
+batches minus the allowed lateness. Spark drops a row when its window ends at
+or before the watermark of the preceding batch. Those rules depend only on
+per-interval maxima, so the rows a stream admits can be computed in one batch job:
 
 1. one row per arrival interval with its greatest event time (an aggregate
    whose size is bounded by the time span, 96 rows per day, not by data);
@@ -28,26 +28,35 @@ def arrival_interval(arrival: str = "broker_ts", seconds: int = catalog.WINDOW_S
     return F.floor(F.unix_micros(F.col(arrival)) / F.lit(seconds * 1_000_000))
 
 
+def interval_maxima(rows: DataFrame, event_time: str = "event_time", arrival: str = "broker_ts",
+                    interval_seconds: int = catalog.WINDOW_SECONDS) -> DataFrame:
+    """The greatest event time of every arrival interval that holds rows."""
+    return rows.groupBy(arrival_interval(arrival, interval_seconds).alias("interval")).agg(
+        F.max(event_time).alias("_max_et"))
+
+
 def interval_watermarks(rows: DataFrame, event_time: str = "event_time", arrival: str = "broker_ts",
                         interval_seconds: int = catalog.WINDOW_SECONDS,
                         delay_seconds: int = catalog.WATERMARK_SECONDS,
-                        carried_max: int | None = None) -> DataFrame:
+                        earlier: DataFrame | None = None) -> DataFrame:
     """(interval, watermark) for every arrival interval that holds rows.
 
-    ``carried_max`` is the greatest event time (epoch microseconds) seen before
-    these rows, as a resumed run carries it; the first interval then starts
-    from it instead of from no watermark.
+    The watermark is the one late rows of the interval are judged by: that of
+    the interval before, whether it holds rows or not. ``earlier`` has the
+    ``interval_maxima`` of rows that a resumed run has already seen.
     """
-    per = rows.groupBy(arrival_interval(arrival, interval_seconds).alias("interval")).agg(
-        F.max(event_time).alias("_max_et"))
-    before = F.max("_max_et").over(Window.orderBy("interval").rowsBetween(Window.unboundedPreceding, -1))
-    if carried_max is not None:
-        before = F.greatest(before, micros_literal(carried_max))
+    per = interval_maxima(rows, event_time, arrival, interval_seconds)
+    if earlier is not None:
+        per = per.unionByName(earlier)
+    before = F.max("_max_et").over(Window.orderBy("interval").rangeBetween(Window.unboundedPreceding, -2))
     return per.select("interval", (before - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("watermark"))
 
 
 def admitted(rows: DataFrame, window_seconds: int = catalog.WINDOW_SECONDS, **kw) -> DataFrame:
-    """Rows the stream counts: their window ends after the watermark in force on arrival."""
+    """Rows the stream counts: their window ends after the watermark that they are judged by.
+
+    The watermarks are sent to every executor: there are 96 a day at most.
+    """
     wms = interval_watermarks(rows, **kw)
     interval_seconds = kw.get("interval_seconds", catalog.WINDOW_SECONDS)
     arrival = kw.get("arrival", "broker_ts")
@@ -55,7 +64,7 @@ def admitted(rows: DataFrame, window_seconds: int = catalog.WINDOW_SECONDS, **kw
     keyed = rows.withColumn("interval", arrival_interval(arrival, interval_seconds))
     secs = F.unix_seconds(F.col(event_time))
     window_end = F.timestamp_seconds(secs - F.pmod(secs, F.lit(window_seconds)) + window_seconds)
-    joined = keyed.join(wms, "interval", "left")
+    joined = keyed.join(F.broadcast(wms), "interval", "left")
     return (joined.filter(F.col("watermark").isNull() | (window_end > F.col("watermark")))
             .drop("interval", "watermark"))
 

@@ -145,11 +145,12 @@ def test_gold_batch_replay_changes_nothing(spark, small, scratch):
     load(windows, 3)
     first = spark.read.parquet(path).count()
     load(windows, 3)  # the same batch again, as after a failure
+    load(windows.limit(5), 0)  # a new checkpoint counts its batches from 0 again
     facts = spark.read.parquet(path)
     assert facts.count() == first == windows.count()
     assert facts.select("flow_sk").distinct().count() == first
     load(windows.limit(0), 4)  # empty batches write nothing
-    assert spark.read.parquet(path).select("batch_id").distinct().count() == 1
+    assert spark.read.parquet(path).count() == first
 
 
 def test_bronze_partitions_by_fetch_date(spark, scratch):
@@ -201,3 +202,28 @@ def test_stream_dedupe_drops_copies_within_the_watermark(spark, scratch):
          .option("checkpointLocation", ck).trigger(availableNow=True).start())
     jobs.await_all([q])
     assert spark.read.parquet(out).count() == 2
+
+
+def test_reports_of_another_checkpoint_stay(spark, small, scratch):
+    from roadlake.jobs.warehouse import Dimensions
+    d = Dimensions(spark, small)
+    dims = {"date": d.date, "time": d.time, "location": d.location, "category": d.category,
+            "sites": spark.read.parquet(os.path.join(small, "sites.parquet"))}
+    reports = spark.read.parquet(os.path.join(small, "incident_reports.parquet"))
+    schema, out = reports.schema, os.path.join(scratch, "fact")
+    for run, rows in enumerate((reports.limit(40), reports.limit(25))):
+        src = os.path.join(scratch, f"src{run}")
+        rows.coalesce(1).write.parquet(src)
+        for _ in range(2):  # run, then restart
+            stream = spark.readStream.schema(schema).parquet(src)
+            jobs.await_all([jobs.gold_incidents(stream, out, os.path.join(scratch, f"ck{run}"), lambda _s: dims, NOW)])
+    loaded = spark.read.parquet(out)
+    assert loaded.count() == 65 == loaded.select("incident_sk").distinct().count()
+
+
+def test_location_changes_sent_again_add_nothing(spark, small):
+    from roadlake.plans import dimensions
+    changes = spark.read.parquet(os.path.join(small, "site_changes.parquet"))
+    once = dimensions.location_scd2(dimensions.dim_location(spark.read.parquet(os.path.join(small, "sites.parquet"))), changes)
+    twice = dimensions.location_scd2(once, changes)
+    assert sorted(map(str, twice.collect())) == sorted(map(str, once.collect()))
