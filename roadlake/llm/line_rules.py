@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,23 +17,42 @@ _WINDOW = 5
 _PLACE_BITS = 24
 
 
-def _repeated_words() -> Column:
-    """Words inside windows found twice or more, from the column ``_windows`` of window hashes.
+def _pairs(values: str, join: Callable[[Column, Column], Column], apart: int = 1, other: str | None = None) -> Column:
+    """``join`` of every element of an array column and the one ``apart`` places on, in ``other`` if given."""
+    other = other or values
+    return F.zip_with(values, F.slice(other, apart + 1, F.size(other)), join)
+
+
+def _with_repeated_words(rows: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``, the words inside 5-word windows found twice or more, from the array ``_words``.
+
+    Windows are hashed by joining hashes of one, two and four words. Sorting
+    brings equal windows together: a number holds the upper bits of a window's
+    hash above its position, and neighbours with the same upper bits are equal
+    if their whole hashes are. The positions found, in order, each cover the
+    words up to the next one, a window's length at most.
 
-    Sorting brings equal windows together: a number holds the upper bits of a
-    window's hash above its position, and neighbours with the same upper bits
-    are equal if their whole hashes are. The positions found, in order, each
-    cover the words up to the next one, a window's length at most.
+    Every step is a column of its own, as Spark evaluates an array function
+    once for each mention of it inside another.
     """
     place = F.lit((1 << _PLACE_BITS) - 1)
-    at = F.transform(F.sort_array(F.transform("_windows", lambda h, i: h.bitwiseOR(place).bitwiseXOR(place).bitwiseOR(i))),
-                     lambda x: x.bitwiseAND(place).cast("int"))
-    pairs = F.zip_with(at, F.slice(at, 2, F.size(at)), lambda a, b: F.when(
-        F.get("_windows", a) == F.get("_windows", b), F.array(a, b)))
-    places = F.sort_array(F.array_distinct(F.flatten(F.array_compact(pairs))))
-    gaps = F.zip_with(places, F.slice(places, 2, F.size(places)),
-                      lambda a, b: F.coalesce(F.least(b - a, F.lit(_WINDOW)), F.lit(_WINDOW)))
-    return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
+    none = F.array().cast("array<int>")
+    joined = lambda a, b: F.xxhash64(a, b)
+    rows = rows.withColumn("_one", F.transform("_words", lambda word: F.xxhash64(word)))
+    rows = rows.withColumn("_two", _pairs("_one", joined))
+    rows = rows.withColumn("_four", _pairs("_two", joined, 2))
+    rows = rows.withColumn("_windows", F.slice(_pairs("_four", joined, 4, "_one"), 1,
+                                               F.greatest(F.size("_words") - (_WINDOW - 1), F.lit(0))))
+    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
+    numbered = F.transform("_windows", lambda h, i: h.bitwiseOR(place).bitwiseXOR(place).bitwiseOR(i))
+    rows = rows.withColumn("_at", F.when(repeats, F.transform(
+        F.sort_array(numbered), lambda x: x.bitwiseAND(place).cast("int"))).otherwise(none))
+    rows = rows.withColumn("_equal", _pairs("_at", lambda a, b: F.when(
+        F.get("_windows", a) == F.get("_windows", b), F.array(a, b))))
+    rows = rows.withColumn("_places", F.sort_array(F.array_distinct(F.flatten(F.array_compact("_equal")))))
+    gaps = _pairs("_places", lambda a, b: F.coalesce(F.least(b - a, F.lit(_WINDOW)), F.lit(_WINDOW)))
+    rows = rows.withColumn("n_repeat_words", F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap).cast("long"))
+    return rows.drop("_one", "_two", "_four", "_windows", "_at", "_equal", "_places")
 
 
 def text_measures(docs: DataFrame) -> DataFrame:
@@ -47,23 +68,18 @@ def text_measures(docs: DataFrame) -> DataFrame:
     rows = docs.withColumns({
         "_words": F.array_remove(F.split(text, f"[{SPACES}]+"), ""),
         "_lines": F.filter(F.split(text, "\n"), has_word),
-        "word_chars": F.length(F.translate(text, SPACES, "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long")})
-    w = F.col("_words")
-    window = lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(_WINDOW)])
+        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long")})
     rows = rows.withColumns({
-        "n_words": F.size(w).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "_windows": F.when(F.size(w) >= _WINDOW, F.transform(F.sequence(F.lit(0), F.size(w) - _WINDOW), window))
-        .otherwise(F.array().cast("array<bigint>"))})
-    rows = rows.withColumn("_repeats", F.size(F.array_distinct("_windows")) < F.size("_windows"))
-    rows = rows.withColumn("n_repeat_words", F.when(F.col("_repeats"), _repeated_words()).otherwise(0).cast("long"))
-    return rows.drop("_words", "_lines", "_windows", "_repeats")
+        "n_words": F.size("_words").cast("long"),
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")})
+    return _with_repeated_words(rows).drop("_words", "_lines")
 
 
-def _line_hash(line: Column) -> Column:
-    """Case, digits and spacing don't tell lines apart."""
-    return F.xxhash64(F.regexp_replace(F.regexp_replace(F.lower(line), r"\d+", "0"), f"[{SPACES}]+", " "))
+def _line_hashes(text: str = "text") -> Column:
+    """A hash for each line of a text column; case, digits and spacing don't tell lines apart."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]+", "0"), "[ \t\x0b\x0c\r]+", " ")
+    return F.transform(F.split(plain, "\n"), lambda line: F.xxhash64(line))
 
 
 def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -75,7 +91,7 @@ def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
     most ``100 / LINE_PERCENT`` common lines for every line of its average
     document.
     """
-    lines = F.array_distinct(F.transform(F.split("text", "\n"), _line_hash))
+    lines = F.array_distinct(_line_hashes())
     counts = (docs.select(F.col(host).alias("_host"), F.explode(lines).alias("line"))
               .groupBy("_host", "line").agg(F.count("*").alias("n")).where(F.col("n") > LINE_DOCUMENTS))
     hosts = docs.groupBy(F.col(host).alias("_of")).agg(F.count("*").alias("documents"))
@@ -98,21 +114,22 @@ def check_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     fail. Repeated rows count each. Columns of ``docs`` with the names of new
     ones are replaced.
     """
-    line = lambda x: F.struct(_line_hash(x).alias("hash"), F.length(x).alias("chars"))
-    rows = text_measures(docs).withColumn("_parts", F.transform(F.split("text", "\n"), line))
+    rows = text_measures(docs).withColumns({
+        "_hashes": _line_hashes(), "_chars": F.transform(F.split("text", "\n"), lambda line: F.length(line))})
     rows = rows.join(common_lines(docs, host), F.col(host).eqNullSafe(F.col("_host")), "left")
-    found = F.filter("_parts", lambda x: F.array_contains("_common", x["hash"]))
-    chars = F.aggregate(found, F.lit(0), lambda total, x: total + x["chars"])
-    left = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_common", _line_hash(x)))
+    common = lambda i: F.array_contains("_common", F.get("_hashes", i))
+    total = lambda values: F.aggregate(values, F.lit(0), lambda n, value: n + value)
+    chars = total(F.filter("_chars", lambda _, i: common(i)))
+    left = F.filter(F.split("text", "\n"), lambda _, i: ~common(i))
     rows = rows.withColumns({
         "common_chars": F.coalesce(F.when(F.col("_common").isNotNull(), chars), F.lit(0)).cast("long"),
         "base_failed": (F.col("n_words") < LEAST_WORDS)
         | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED_PERCENT),
         "clean_text": F.when(F.col("_common").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")),
-        "_all": F.aggregate("_parts", F.lit(0), lambda total, x: total + x["chars"])})
+        "_all": total("_chars")})
     depleted = F.col("common_chars") * 100 > F.col("_all") * MOST_COMMON_PERCENT
     return (rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(depleted, F.lit(False)))
-            .drop("_parts", "_host", "_common", "_all"))
+            .drop("_hashes", "_chars", "_host", "_common", "_all"))
 
 
 def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
