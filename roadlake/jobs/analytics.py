@@ -75,7 +75,8 @@ FROM fflow f JOIN ddate ON f.date_key = ddate.date_key GROUP BY ALL"""
 
 def active_incidents(spark: SparkSession, base: str) -> DataFrame:
     """Active incident facts of the latest reporting slot at or before a given instant."""
-    return an.active_incidents(incident_facts(spark, base), AS_OF)
+    latest = an.latest_slot(read_table(spark, base, "incident_reports"), AS_OF)
+    return an.active_incidents(incident_facts(spark, base, reports=latest), AS_OF)
 
 
 ACTIVE_INCIDENTS_SQL = f"""WITH {INCIDENT_FACT_CTE},

@@ -18,9 +18,10 @@ def _reports(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "incident_reports")
 
 
-def enriched_reports(spark: SparkSession, base: str) -> DataFrame:
-    """All columns of every report plus the enrichment."""
-    return enrich.enrich_incidents(_reports(spark, base), read_table(spark, base, "sites"))
+def enriched_reports(spark: SparkSession, base: str, reports: DataFrame | None = None) -> DataFrame:
+    """All columns of every report, or of the given ones, plus the enrichment."""
+    every = _reports(spark, base)
+    return enrich.enrich_incidents(every if reports is None else reports, read_table(spark, base, "sites"))
 
 
 def enrich_incidents(spark: SparkSession, base: str) -> DataFrame:

@@ -51,10 +51,10 @@ def flow_facts(spark: SparkSession, base: str, d: Dimensions | None = None) -> D
 
 
 def incident_facts(spark: SparkSession, base: str, d: Dimensions | None = None,
-                   keep: tuple[str, ...] = ()) -> DataFrame:
-    """Incident fact rows of all reports."""
+                   keep: tuple[str, ...] = (), reports: DataFrame | None = None) -> DataFrame:
+    """Incident fact rows of all reports, or of the given ones."""
     d = d or Dimensions(spark, base)
-    return facts.fact_incidents(enriched_reports(spark, base), d.date, d.time, d.location,
+    return facts.fact_incidents(enriched_reports(spark, base, reports), d.date, d.time, d.location,
                                 d.category, keep=keep)
 
 

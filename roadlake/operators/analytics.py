@@ -7,6 +7,8 @@ either a mergeable sketch or a value histogram, and "latest row" picks use
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,6 +77,20 @@ def congestion_heatmap(flow_fact: DataFrame, cities: DataFrame, dim_time: DataFr
                       (F.col("_ws") / F.col("readings")).alias("avg_speed_kmh"))
 
 
+def latest_slot(reports: DataFrame, as_of: dt.datetime, last_day: dt.date = catalog.CALENDAR_LAST) -> DataFrame:
+    """Reports of the latest 15-minute slot at or before ``as_of`` and within the calendar.
+
+    The slot is found from ``ingested_at`` (epoch milliseconds) alone, and its
+    bounds reach the scan, so other slots are not read.
+    """
+    calendar_end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    before = min(int(as_of.timestamp()) + 1, int(calendar_end.timestamp())) * 1000
+    known = reports.where(F.col("ingested_at") < before)
+    newest = known.agg(F.max("ingested_at")).first()[0]
+    slot = catalog.WINDOW_SECONDS * 1000
+    return known.where(F.col("ingested_at") >= (before if newest is None else newest // slot * slot))
+
+
 def active_incidents(incident_fact: DataFrame, as_of) -> DataFrame:
     """Active fact rows of the latest slot (date_key, time_key) at or before ``as_of``."""
     eligible = incident_fact.filter(F.col("date_key").isNotNull() & (F.col("window_start_utc") <= F.lit(as_of)))

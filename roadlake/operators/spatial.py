@@ -16,20 +16,26 @@ from pyspark.sql import functions as F
 from roadlake.functions.geo import KM_PER_DEGREE_LAT, haversine_km
 
 
-def points_in_boxes(points: DataFrame, boxes: DataFrame, cell_deg: float = 0.05) -> DataFrame:
+def points_in_boxes(points: DataFrame, boxes: DataFrame, least_deg: float = 0.001) -> DataFrame:
     """Pairs (point, box) with min_lat <= lat <= max_lat and min_lon <= lon <= max_lon.
 
     ``points``: point_name, lat, lon. ``boxes``: box_name, box_city, min/max lat/lon.
+
+    A box is laid on a grid whose cells (powers of two of a degree, from
+    ``least_deg`` on) are as wide as itself, so it covers about four cells
+    whatever its area. A point probes one cell for each cell width in use, of
+    which there are at most about twenty.
     """
-    c = F.lit(cell_deg)
-    cells = (boxes.filter(F.col("min_lat").isNotNull() & F.col("max_lat").isNotNull()
-                          & F.col("min_lon").isNotNull() & F.col("max_lon").isNotNull()
-                          & (F.col("min_lat") <= F.col("max_lat")) & (F.col("min_lon") <= F.col("max_lon")))
-             .withColumn("cy", F.explode(F.sequence(F.floor(F.col("min_lat") / c), F.floor(F.col("max_lat") / c))))
-             .withColumn("cx", F.explode(F.sequence(F.floor(F.col("min_lon") / c), F.floor(F.col("max_lon") / c)))))
+    height, width = F.col("max_lat") - F.col("min_lat"), F.col("max_lon") - F.col("min_lon")
+    span = lambda low, high: F.explode(F.sequence(F.floor(F.col(low) / F.col("cell")), F.floor(F.col(high) / F.col("cell"))))
+    sized = (boxes.filter((height >= 0) & (width >= 0))
+             .withColumn("cell", F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(height, width, F.lit(least_deg)))))))
+    widths = [row.cell for row in sized.select("cell").distinct().collect()]
+    cells = sized.withColumn("cy", span("min_lat", "max_lat")).withColumn("cx", span("min_lon", "max_lon"))
     probes = (points.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-              .withColumns({"cy": F.floor(F.col("lat") / c), "cx": F.floor(F.col("lon") / c)}))
-    joined = probes.join(cells, ["cy", "cx"])
+              .withColumn("cell", F.explode(F.array(*map(F.lit, widths)).cast("array<double>")))
+              .withColumns({"cy": F.floor(F.col("lat") / F.col("cell")), "cx": F.floor(F.col("lon") / F.col("cell"))}))
+    joined = probes.join(cells, ["cell", "cy", "cx"])
     inside = (F.col("lat").between(F.col("min_lat"), F.col("max_lat"))
               & F.col("lon").between(F.col("min_lon"), F.col("max_lon")))
     return joined.filter(inside).select("point_name", "box_name", "box_city")
@@ -79,5 +85,10 @@ def nearest_location(records: DataFrame, candidates: DataFrame, max_km: float =
     """
     best = (nearest_candidate(records, candidates, max_km)
             .withColumnsRenamed({"lat": "_blat", "lon": "_blon"}))
-    joined = records.join(best, (records["lat"] == best["_blat"]) & (records["lon"] == best["_blon"]), "left")
-    return joined.drop("_blat", "_blon")
+    # Records without a position get keys that match nothing, many different ones, so they don't meet in one task.
+    nowhere = F.lit(-1000.0) - F.pmod(F.monotonically_increasing_id(), F.lit(1000))
+    placed = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    keyed = records.withColumns({"_lat": F.when(placed, F.col("lat")).otherwise(nowhere),
+                                 "_lon": F.coalesce("lon", F.lit(0.0))})
+    joined = keyed.join(best, (F.col("_lat") == F.col("_blat")) & (F.col("_lon") == F.col("_blon")), "left")
+    return joined.drop("_lat", "_lon", "_blat", "_blon")

@@ -7,46 +7,48 @@ instead of failing the load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
 
-def _count(cond: Column) -> Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+def flow_fact_violations(fact: DataFrame, dim_location: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """One row per rule with the number of fact rows violating it (zero included).
 
+    The facts are grouped once, by their unique key. Rules on single rows are
+    counted within the groups, rules on keys once per group, so the facts are
+    read and shuffled one time and a missing key shared by many rows is one
+    group.
+    """
+    count = lambda cond: F.sum(F.when(cond, 1).otherwise(0))
+    out_of_smallint = ((F.col("min_speed_kmh") < SMALLINT_MIN) | (F.col("min_speed_kmh") > SMALLINT_MAX)
+                       | (F.col("max_speed_kmh") < SMALLINT_MIN) | (F.col("max_speed_kmh") > SMALLINT_MAX))
+    on_rows = {
+        "frc_code_max_5": F.length("frc_code") > 5,
+        "speed_smallint": out_of_smallint,
+        "sample_count_smallint": F.col("sample_count") > SMALLINT_MAX,
+    }
+    groups = fact.groupBy("date_key", "time_key", "location_sk").agg(
+        F.count(F.lit(1)).alias("_n"), *[count(cond).alias(rule) for rule, cond in on_rows.items()])
 
-def flow_fact_violations(fact: DataFrame, dim_location: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """One row per rule with the number of fact rows violating it (zero included)."""
     loc_keys = dim_location.select(F.col("location_sk").alias("_lsk")).distinct()
     date_keys = dim_date.select(F.col("date_key").alias("_dk")).distinct()
-    flagged = (fact.join(loc_keys, fact["location_sk"] == loc_keys["_lsk"], "left")
-               .join(F.broadcast(date_keys), F.col("date_key") == F.col("_dk"), "left"))
-    out_of_smallint = ((F.col("min_speed_kmh") < SMALLINT_MIN) | (F.col("min_speed_kmh") > SMALLINT_MAX)
-                       | (F.col("max_speed_kmh") < SMALLINT_MIN) | (F.col("max_speed_kmh") > SMALLINT_MAX))
-    per_row = flagged.agg(
-        _count(F.col("date_key").isNull()).alias("date_key_not_null"),
-        _count(F.col("time_key").isNull()).alias("time_key_not_null"),
-        _count(F.length("frc_code") > 5).alias("frc_code_max_5"),
-        _count(out_of_smallint).alias("speed_smallint"),
-        _count(F.col("sample_count") > SMALLINT_MAX).alias("sample_count_smallint"),
-        _count(F.col("location_sk").isNotNull() & F.col("_lsk").isNull()).alias("location_fk"),
-        _count(F.col("date_key").isNotNull() & F.col("_dk").isNull()).alias("date_fk"),
-    )
-    rules = [c for c in per_row.columns]
-    stacked = per_row.select(F.explode(F.array(*[
-        F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).alias("violations")) for r in rules
-    ])).alias("s")).select("s.rule", "s.violations")
-
-    keys = ["date_key", "time_key", "location_sk"]
-    groups = (fact.filter(F.col("date_key").isNotNull() & F.col("time_key").isNotNull()
-                          & F.col("location_sk").isNotNull())
-              .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
-    dup = groups.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("long")
-                     .alias("violations")).select(F.lit("unique_date_time_location").alias("rule"),
-                                                  "violations")
-    return stacked.unionByName(dup)
+    groups = (groups.join(loc_keys, F.col("location_sk") == F.col("_lsk"), "left")
+              .join(F.broadcast(date_keys), F.col("date_key") == F.col("_dk"), "left"))
+    date, time, location = (F.col(c).isNotNull() for c in ("date_key", "time_key", "location_sk"))
+    on_keys = {
+        "date_key_not_null": ~date,
+        "time_key_not_null": ~time,
+        "location_fk": location & F.col("_lsk").isNull(),
+        "date_fk": date & F.col("_dk").isNull(),
+        "unique_date_time_location": date & time & location & (F.col("_n") > 1),
+    }
+    totals = groups.agg(*[F.sum(rule).alias(rule) for rule in on_rows],
+                        *[F.sum(F.when(cond, F.col("_n"))).alias(rule) for rule, cond in on_keys.items()])
+    return totals.select(F.explode(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.coalesce(F.col(rule), F.lit(0)).cast("long").alias("violations"))
+        for rule in totals.columns])).alias("s")).select("s.rule", "s.violations")
 
 
 def with_keys(rows: DataFrame, sk_col: str, start: int = 0) -> DataFrame:
@@ -89,7 +91,7 @@ def load_if_absent(spark: SparkSession, rows: DataFrame, path: str, keys: list[s
     target = spark.read.parquet(path) if path_exists(spark, path) else None
     new = insert_if_absent(target, rows, keys, sk_col, loaded_at_col, within)
     if target is not None:
-        new = new.select(*target.columns)
+        new = new.select(*[F.col(f.name).cast(f.dataType) for f in target.schema])
     new = new.persist()
     n = new.count()
     if n:

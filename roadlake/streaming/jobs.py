@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,9 @@ class BatchCountLogger(StreamingQueryListener):
         log.info("query %s terminated", event.id)
 
 
+@cache
 def log_batch_counts(spark: SparkSession) -> BatchCountLogger:
+    """Log the counts of all streams of the session; a session gets one listener, however often this is called."""
     listener = BatchCountLogger()
     spark.streams.addListener(listener)
     return listener
@@ -243,7 +246,7 @@ def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) ->
             raise q.exception()
 
 
-def layer_paths(root: str) -> dict[str, str]:
-    names = ["bronze_flow", "bronze_incidents", "silver_flow", "silver_incidents", "fact_traffic_flow",
-             "fact_incidents"]
-    return {n: os.path.join(root, n) for n in names}
+def layer_paths(root: str, warehouse: str | None = None) -> dict[str, str]:
+    """Folder of each layer; the fact tables lie in the warehouse, if there is one."""
+    layers = {n: os.path.join(root, n) for n in ("bronze_flow", "bronze_incidents", "silver_flow", "silver_incidents")}
+    return layers | {n: os.path.join(warehouse or root, n) for n in ("fact_traffic_flow", "fact_incidents")}

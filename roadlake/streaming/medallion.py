@@ -27,8 +27,8 @@ class MedallionConfig:
 
     ``source`` is the Kafka bootstrap address (``fmt='kafka'``) or a landed
     message folder (``fmt='parquet'``); ``root`` holds the layers and their
-    checkpoints; ``warehouse`` holds the dimension tables written by the
-    bootstrap, and gold runs only when it is set. A trigger takes in all
+    checkpoints; ``warehouse`` holds the dimension and fact tables written by the
+    bootstrap, and gold runs, and loads those facts, only when it is set. A trigger takes in all
     messages that wait, unless ``max_per_trigger`` bounds them. ``encoding`` is
     that of the records, ``json`` or ``avro``.
     """
@@ -75,7 +75,7 @@ def _ck(cfg: MedallionConfig, name: str) -> str:
 
 def medallion_streams(spark: SparkSession, cfg: MedallionConfig) -> list[StreamingQuery]:
     """Start every stream; gold only when a warehouse is configured."""
-    paths = jobs.layer_paths(cfg.root)
+    paths = jobs.layer_paths(cfg.root, cfg.warehouse)
     sites = spark.read.parquet(cfg.sites)
     jobs.log_batch_counts(spark)
     started = []
