@@ -156,11 +156,15 @@ def mentions(text: bytes) -> list[Mention]:
     present = cache(lambda keyword: keyword in text)
     found = [Mention(m.start(), m.end(), rule.label, rule.score, rank) for rank, rule in enumerate(rules())
              if all(map(present, rule.keywords)) for m in rule.pattern.finditer(text)]
-    kept: list[Mention] = []
-    for one in sorted(found, key=lambda m: (-m.score, m.start - m.end, m.rank)):
-        if not any(other.start <= one.start and one.end <= other.end for other in kept):
+    # In this order, whatever contains a mention comes before it; furthest holds how far each wording has reached.
+    found.sort(key=lambda m: (m.start, -m.end, -m.score, m.rank))
+    furthest: dict[float, int] = {}
+    kept = []
+    for one in found:
+        if all(end < one.end for score, end in furthest.items() if score >= one.score):
             kept.append(one)
-    return sorted(kept, key=lambda m: m.start)
+        furthest[one.score] = max(one.end, furthest.get(one.score, 0))
+    return kept
 
 
 def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
