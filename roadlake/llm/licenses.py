@@ -69,13 +69,15 @@ cc-by | cc/commons by/attribution | cc-by-4.0 | creativecommons.org/licenses/by/
 """
 
 # Wordings around a name or identifier, the surest first: score, keyword that the text must hold, pattern.
+# {full} is a name that holds the word "license" itself.
 WORDINGS = [
     (1.0, b"spdx", rb"spdx license identifier {tag}"),
     (0.95, b"licen", rb"(?:licensed|released|distributed|available|provided|published|is) under (?:the )?(?:terms of )?"
                      rb"(?:the )?{name}(?: (?:public )?licen[sc]e)?"),
     (0.9, b"://", rb"https? (?:www )?{path}"),
+    (0.88, b"licen", rb"(?:the )?{full}"),
     (0.85, b"licen", rb"licen[sc]e {name}"),
-    (0.8, b"licen", rb"(?:the )?{name}(?: public)? licen[sc]e"),
+    (0.8, b"licen", rb"(?:the )?{name} (?:public )?licen[sc]e"),
     (0.7, b"copying", rb"(?:see )?copying (?:for )?(?:the )?{name}"),
 ]
 
@@ -122,10 +124,13 @@ def rules() -> tuple[Rule, ...]:
     for score, keyword, wording in WORDINGS:
         for line in LICENSES.strip().splitlines():
             label, name, tag, path = (x.strip() for x in line.split("|"))
-            needed = {"{tag}": tag, "{path}": path, "{name}": name}
+            needed = {"{tag}": tag, "{path}": path, "{name}": name, "{full}": name.replace("license?", "license")}
             part = next(k for k in needed if k.encode() in wording)
-            inner = _name_pattern(name) if part == "{name}" else _plain(needed[part])
-            first = re.split(r"[^0-9a-z]", needed[part])[0] if "/" not in name.split()[0] or part != "{name}" else ""
+            named = part in ("{name}", "{full}")
+            if part == "{full}" and "license?" not in name:
+                continue
+            inner = _name_pattern(needed[part]) if named else _plain(needed[part])
+            first = re.split(r"[^0-9a-z]", needed[part])[0] if "/" not in name.split()[0] or not named else ""
             pattern = wording.replace(b" ", _GAP).replace(b")?" + _GAP, b")?")
             pattern = pattern.replace(part.encode(), inner)
             found.append(Rule(label, score, tuple(k for k in (keyword, first.encode()) if k),

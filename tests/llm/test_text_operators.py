@@ -69,7 +69,9 @@ def test_common_lines_deplete_a_document(documents):
 @pytest.mark.parametrize("text,labels", [
     ("Released under the MIT License.", {"mit"}), ("SPDX-License-Identifier: BSD-3-Clause", {"bsd-3"}),
     ("licensed under the GNU General Public License, version 3", {"gpl-3"}),
-    ("see https://creativecommons.org/licenses/by-nc-sa/4.0/", {"cc-by-nc-sa"}), ("fahren Sie mit der License", set())])
+    ("see https://creativecommons.org/licenses/by-nc-sa/4.0/", {"cc-by-nc-sa"}), ("fahren Sie mit der License", set()),
+    ("The MIT License", {"mit"}), ("the BSD 3-Clause license", {"bsd-3"}), ("the Mozilla Public License", set()),
+    ("GNU General Public License, version 2", {"gpl-2"}), ("the submit license", set())])
 def test_license_rules(text, labels):
     assert len(rules()) >= 200
     assert {m.label for m in mentions(text.lower().encode())} == labels
