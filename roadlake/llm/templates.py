@@ -8,7 +8,8 @@ one value of the question must have one counterpart throughout the copy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,27 +30,57 @@ minute minutes min hour hours day days week weeks month months year years dollar
 percent degree degrees celsius fahrenheit watt watts kw kwh volt volts amp amps hz khz mhz ghz byte bytes kb mb gb tb
 kmh mph""".split()
 _UNIT_CODES = np.sort(np.array([code_of(unit) for unit in UNITS], dtype=np.uint64))
-_STOPS = np.isin(np.arange(256), list(b".!?:\n\r"))
+_STOPS = np.isin(np.arange(256), list(b".!?:"))
 NUMBER, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
-def templates(part: Slice) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text, its words with placeholders, what stood there, and the place of each in the text.
+class Reading(NamedTuple):
+    """One way to read a text: its words with placeholders, and for each what stood there.
+
+    ``place`` counts the words of the text's first reading, ``word`` those of
+    the text. ``opener`` marks names that open a sentence, and ``guess`` those
+    of them that the text nowhere shows to be names.
+    """
+
+    tokens: np.ndarray
+    values: np.ndarray
+    place: np.ndarray
+    word: np.ndarray
+    opener: np.ndarray
+    guess: np.ndarray
+
+
+def _reading(kind: np.ndarray, code: np.ndarray, opener: np.ndarray, guess: np.ndarray) -> Reading:
+    """Replace words by the placeholders of their kind; those of one type in a row become one, within a sentence."""
+    kept = np.ones(len(kind), dtype=bool)
+    kept[1:] = (kind[1:] == 0) | (kind[1:] != kind[:-1]) | opener[1:]
+    at = np.flatnonzero(kept)
+    value = np.bitwise_xor.reduceat(code, at) if len(at) else code
+    own = kind[at]
+    return Reading(np.where(own > 0, own, value), np.where(own > 0, value, np.uint64(0)), np.arange(len(at)), at,
+                   opener[at], guess[at])
+
+
+def templates(part: Slice) -> Iterator[list[Reading]]:
+    """The readings of each text.
 
     A word with a digit is a number, a unit is one that follows a number, and
-    a name has a capital letter within a sentence. Placeholders of one type in
-    a row become one.
+    a name has a capital letter within a sentence. A capital that opens a
+    sentence can belong to a name or to any word, so texts with such words
+    have a second reading, in which they are names.
     """
     found = words(part, WORD_BYTES)
     digits = np.concatenate([[0], np.cumsum((part.data >= 48) & (part.data < 58))])
     number = digits[found.end] > digits[found.start]
     stops = np.concatenate([[0], np.cumsum(_STOPS[part.data])])
+    breaks = np.concatenate([[0], np.cumsum(part.data == 10)])
     head = part.data[found.start]
     second = part.data[np.minimum(found.start + 1, len(part.data) - 1)] if len(head) else head
     # Capitals are A-Z and, of two bytes, the Latin letters from À to Þ.
     capital = ((head >= 65) & (head <= 90)) | ((head == 0xC3) & (second >= 0x80) & (second <= 0x9E))
     before = np.concatenate([[0], found.end[:-1]]) if len(head) else found.end
-    opens = stops[found.start] > stops[before]
+    # Lines may be wrapped anywhere; only an empty line ends a sentence.
+    opens = (stops[found.start] > stops[before]) | (breaks[found.start] > breaks[before] + 1)
     opens[found.first[:-1][found.first[:-1] < len(opens)]] = True
     kind = np.zeros(len(head), dtype=np.uint64)
     kind[capital & ~opens] = NAME
@@ -57,23 +88,35 @@ def templates(part: Slice) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
     unit = _among(found.code, _UNIT_CODES)
     unit[1:] &= number[:-1]
     kind[unit & ~opens] = UNIT
+    openers, none = capital & opens & (kind == 0), np.zeros(len(head), dtype=bool)
     for a, b in zip(found.first[:-1].tolist(), found.first[1:].tolist()):
-        own, code = kind[a:b], found.code[a:b]
-        kept = np.ones(b - a, dtype=bool)
-        kept[1:] = (own[1:] == 0) | (own[1:] != own[:-1])
-        at = np.flatnonzero(kept)
-        value = np.bitwise_xor.reduceat(code, at) if len(at) else code
-        yield np.where(own[at] > 0, own[at], value), np.where(own[at] > 0, value, np.uint64(0)), at
-
-
-def _windows(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all windows with enough plain words, and where they begin."""
-    codes = sequence_codes(tokens, WINDOW)
-    plain = np.concatenate([[0], np.cumsum(tokens > UNIT)])
-    at = np.flatnonzero(plain[WINDOW:] - plain[:-WINDOW] >= LEAST_PLAIN) if len(codes) else np.empty(0, dtype=np.int64)
+        own, code, opener = kind[a:b], found.code[a:b], openers[a:b]
+        readings = [_reading(own, code, none[a:b], none[a:b])]
+        if opener.any():
+            guess = opener & ~_among(code, np.sort(code[own == NAME]))
+            other = _reading(np.where(opener, NAME, own), code, opener, guess)
+            readings.append(other._replace(place=np.searchsorted(readings[0].word, other.word)))
+        yield readings
+
+
+def _windows(text: Reading, first: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all windows with enough plain words, and where they begin; of later readings, only what is new."""
+    codes = sequence_codes(text.tokens, WINDOW)
+    if not len(codes):
+        return codes, np.empty(0, dtype=np.int64)
+    wanted = _inside(text.tokens > UNIT) >= LEAST_PLAIN
+    if not first:
+        wanted &= _inside(text.opener) > 0
+    at = np.flatnonzero(wanted)
     return codes[at], at
 
 
+def _inside(marked: np.ndarray) -> np.ndarray:
+    """How many words of each window are marked."""
+    total = np.concatenate([[0], np.cumsum(marked)])
+    return total[WINDOW:] - total[:-WINDOW]
+
+
 def _among(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Which codes are among the sorted wanted ones."""
     if not len(wanted):
@@ -82,25 +125,88 @@ def _among(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def _window_rows(wanted: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, template, place, word, slots) of each window, or of those with a wanted template."""
+    """(id, template, place, word, sure, slots) of each window, or of those with a wanted template."""
     for batch in batches:
         for part in slices(batch.column(1)):
-            rows, codes, places, starts, slots = [], [], [], [], []
-            for row, (tokens, values, at) in enumerate(templates(part), part.first_row):
-                code, place = _windows(tokens)
-                if wanted is not None:
-                    hit = _among(code, wanted)
-                    code, place = code[hit], place[hit]
-                rows += [row] * len(code)
-                codes.append(code), places.append(place), starts.append(at[place] if len(place) else place)
-                slots += [values[p:p + WINDOW] for p in place.tolist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(signed(np.concatenate(codes))),
-                 pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(starts).astype(np.int32)),
-                 lists(slots)], ["id", "template", "place", "word", "slots"])
+            rows, codes, places, starts, sure, slots = [], [], [], [], [], []
+            for row, readings in enumerate(templates(part), part.first_row):
+                for k, text in enumerate(readings):
+                    code, at = _windows(text, k == 0)
+                    if wanted is not None:
+                        hit = _among(code, wanted)
+                        code, at = code[hit], at[hit]
+                    if len(at):
+                        rows += [row] * len(code)
+                        codes.append(code), places.append(text.place[at]), starts.append(text.word[at])
+                        sure.append(_inside(text.guess)[at] == 0)
+                        slots += [text.values[p:p + WINDOW] for p in at.tolist()]
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(signed(np.concatenate(codes))),
+                     pa.array(np.concatenate(places).astype(np.int32)), pa.array(np.concatenate(starts).astype(np.int32)),
+                     pa.array(np.concatenate(sure)), lists(slots)], ["id", "template", "place", "word", "sure", "slots"])
+
+
+_ROW = "id long, template long, place int, word int, sure boolean, slots array<long>"
 
 
-_ROW = "id long, template long, place int, word int, slots array<long>"
+class Copy(NamedTuple):
+    """Windows of an item found in a document: their places, where the first begins, and what stands for each value."""
+
+    places: set[int]
+    first_word: int
+    told: dict[int, int]
+
+
+def _joined(told: dict[int, int], more: Iterable[tuple[int, int]]) -> dict[int, int] | None:
+    """Both sets of values together, or nothing if a value would have two counterparts."""
+    out = dict(told)
+    return out if all(out.setdefault(asked, value) == value for asked, value in more) else None
+
+
+def _copy(windows: list[dict]) -> Copy | None:
+    """The windows found at one offset as a copy, if their values are consistent.
+
+    Windows with a guessed name count where the guess holds: a first word that
+    has several counterparts is no name.
+    """
+    told = _joined({}, ((x["asked"], x["told"]) for w in windows if w["sure"] for x in w["slots"]))
+    if told is None:
+        return None
+    several: dict[int, set[int]] = {asked: {value} for asked, value in told.items()}
+    for w in windows:
+        for x in w["slots"]:
+            several.setdefault(x["asked"], set()).add(x["told"])
+    used = [w for w in windows if w["sure"] or all(len(several[x["asked"]]) == 1 for x in w["slots"])]
+    if not used:
+        return None
+    return Copy({w["place"] for w in used}, min(w["word"] for w in used),
+                {x["asked"]: x["told"] for w in used for x in w["slots"]})
+
+
+def _best_copy(windows: list[dict], size: int) -> tuple[float, int, bool] | None:
+    """Share, first word and exactness of the best copy of an item with ``size`` windows in one document."""
+    if len({w["place"] for w in windows}) < size * LEAST_SHARE:
+        return None
+    by_shift: dict[int, list[dict]] = {}
+    for w in windows:
+        by_shift.setdefault(w["shift"], []).append(w)
+    copies = {shift: copy for shift, own in sorted(by_shift.items()) if (copy := _copy(own))}
+    best = max(((len(c.places) / size, all(a == b for a, b in c.told.items()), -c.first_word) for c in copies.values()),
+               default=(0.0, False, 0))
+    return (best[0], -best[2], best[1]) if best[0] >= LEAST_SHARE else None
+
+
+def _copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, item_id, share, first_word, exact) of the pairs whose windows make a copy."""
+    for batch in batches:
+        found = [_best_copy(windows.as_py(), size.as_py()) for windows, size in zip(batch.column(2), batch.column(3))]
+        at = pa.array([k for k, x in enumerate(found) if x], pa.int64())
+        share, first, exact = zip(*filter(None, found)) if len(at) else ((), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(at), batch.column(1).take(at), pa.array(share, pa.float64()),
+             pa.array(first, pa.int32()), pa.array(exact, pa.bool_())],
+            ["doc_id", "item_id", "share", "first_word", "exact"])
 
 
 def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -133,22 +239,14 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         found = found.union(more)
 
     pairs = found.alias("d").join(items.alias("i"), "template").select(
-        F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), "i.place", "d.word",
-        (F.col("d.place") - F.col("i.place")).alias("shift"),
-        F.filter(F.arrays_zip(F.col("i.slots").alias("asked"), F.col("d.slots").alias("told")),
-                 lambda x: x["asked"] != 0).alias("slots"))
-    copies = (pairs.groupBy("doc_id", "item_id", "shift")
-              .agg(F.count_distinct("place").alias("windows"), F.min("word").alias("first_word"),
-                   F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-              .withColumn("values", F.array_distinct(F.col("slots.asked")))
-              .where(F.size("slots") == F.size("values")))
+        F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), F.struct(
+            "i.place", "d.word", "i.sure", (F.col("d.place") - F.col("i.place")).alias("shift"),
+            F.filter(F.arrays_zip(F.col("i.slots").alias("asked"), F.col("d.slots").alias("told")),
+                     lambda x: x["asked"] != 0).alias("slots")).alias("window"))
     sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("place").alias("all"))
-    return (copies.join(sizes, "item_id").withColumn("share", F.col("windows") / F.col("all"))
-            .where(F.col("share") >= LEAST_SHARE)
-            .withColumn("exact", F.forall("slots", lambda x: x["asked"] == x["told"]))
-            .groupBy("doc_id", "item_id")
-            .agg(F.max(F.struct("share", "exact", (-F.col("first_word")).alias("back"))).alias("best"))
-            .select("doc_id", "item_id", "best.share", (-F.col("best.back")).alias("first_word"), "best.exact"))
+    return (pairs.groupBy("doc_id", "item_id").agg(F.collect_set("window").alias("windows")).join(sizes, "item_id")
+            .select("doc_id", "item_id", "windows", "all")
+            .mapInArrow(_copies, "doc_id long, item_id long, share double, first_word int, exact boolean"))
 
 
 def without_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -97,6 +97,23 @@ def test_changed_values_do_not_hide_a_question(spark, documents):
     assert find_questions(docs, items.limit(0)).count() == 0
 
 
+def test_names_may_open_sentences(spark, documents):
+    twice = ("{0} has {1} apples and gives four of them to a friend. "
+             "{0} keeps the others at home until dinner with all guests.").format
+    ask = ("{} has {} apples and gives long pieces of string to a friend before lunch, "
+           "how many apples and how much string does {} keep until dinner today?").format
+    the = "The boy sells red apples at a market near his old school. The girl buys some of them for her mother and aunt."
+    wrap = "on monday the tall Maria and her friend Peter walk to a river near town"
+    items = spark.createDataFrame([(1, twice("Maria", 15)), (2, ask("Maria", 15, "Maria")), (3, the), (4, wrap)],
+                                  "item_id long, text string")
+    docs = documents((1, twice("Anna", 12)), (2, ask("Anna", 12, "Anna")), (3, ask("Anna", 12, "Bob")),
+                     (4, the.replace("The girl", "A girl")), (5, wrap.replace(" ", "\n")),
+                     (6, f"{prose(6, 30)} {twice('Anna', 12)}"))
+    found = {(r.doc_id, r.item_id): (r.exact, r.share) for r in find_questions(docs, items).collect()}
+    assert set(found) == {(1, 1), (2, 2), (4, 3), (5, 4), (6, 1)}
+    assert found[1, 1] == found[6, 1] == found[2, 2] == (False, 1.0) and found[5, 4] == (True, 1.0)
+
+
 def test_replies_follow_their_quotes(spark):
     # Made-up mail: 2 answers 1, 3 answers 2 and quotes both, 4 answers 1 in part.
     rows = [(1, "Where is the map?\nAnd the key?"), (2, "In the car.\n> Where is the map?\n> And the key?"),
