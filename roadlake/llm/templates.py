@@ -192,6 +192,16 @@ def _best_copy(windows: list[dict], size: int) -> tuple[float, int, bool] | None
     for w in windows:
         by_shift.setdefault(w["shift"], []).append(w)
     copies = {shift: copy for shift, own in sorted(by_shift.items()) if (copy := _copy(own))}
+    joined = {}
+    for shift, copy in copies.items():
+        # A word more or less moves all that follow it, so what stands at near offsets belongs to the same copy.
+        near = sorted((s for s in copies if 0 < abs(s - shift) <= size), key=lambda s: (abs(s - shift), s))
+        for other in near:
+            told = _joined(copy.told, copies[other].told.items())
+            if told is not None:
+                copy = Copy(copy.places | copies[other].places, min(copy.first_word, copies[other].first_word), told)
+        joined[shift] = copy
+    copies = joined
     best = max(((len(c.places) / size, all(a == b for a, b in c.told.items()), -c.first_word) for c in copies.values()),
                default=(0.0, False, 0))
     return (best[0], -best[2], best[1]) if best[0] >= LEAST_SHARE else None
@@ -215,7 +225,9 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``item_id``, ``share`` (of the item's windows that the
     document has in place), ``first_word`` (where the copy begins) and
     ``exact`` (whether all values are the item's own). A copy counts from a
-    share of ``LEAST_SHARE`` on and if its values are consistent.
+    share of ``LEAST_SHARE`` on and if its values are consistent. Words may be
+    put in or left out, as long as its parts lie no further apart than the
+    item is long.
 
     The benchmark's templates are looked up in all documents, in blocks of a
     bounded number of windows, so only a block at a time is sent out.

@@ -114,6 +114,18 @@ def test_names_may_open_sentences(spark, documents):
     assert found[1, 1] == found[6, 1] == found[2, 2] == (False, 1.0) and found[5, 4] == (True, 1.0)
 
 
+def test_a_word_more_or_less_does_not_hide_a_question(spark, documents):
+    w = prose(40, 30).split()
+    named = lambda a, b: " ".join([*w[:5], a, *w[5:15], "really", *w[15:25], b, *w[25:]])
+    items = spark.createDataFrame([(1, " ".join(w)), (2, named("Maria", "Maria").replace("really ", ""))],
+                                  "item_id long, text string")
+    docs = documents((1, " ".join([*w[:15], "really", *w[15:]])), (2, " ".join([*w[:14], *w[15:]])),
+                     (3, named("Anna", "Anna")), (4, named("Anna", "Bob")),
+                     (5, " ".join([*w[:15], prose(41, 200), *w[15:]])))
+    found = {(r.doc_id, r.item_id) for r in find_questions(docs, items).collect()}
+    assert found == {(1, 1), (2, 1), (3, 2)}
+
+
 def test_replies_follow_their_quotes(spark):
     # Made-up mail: 2 answers 1, 3 answers 2 and quotes both, 4 answers 1 in part.
     rows = [(1, "Where is the map?\nAnd the key?"), (2, "In the car.\n> Where is the map?\n> And the key?"),
