@@ -1,38 +1,32 @@
-"""Removal of passages that repeat across documents, found by MinHash banding of paragraphs.
+"""Removal of passages that repeat across documents, exactly or nearly.
 
-Pasted text seldom keeps the line breaks around it, so a paragraph here is a
-run of words that begins at an anchor chosen by the words themselves. A
-passage of ``PARAGRAPH_WORDS + ANCHOR_REACH - 1`` (50) words or more holds at
-least one whole paragraph wherever it stands.
+Pasted text seldom keeps the line breaks around it, so passages are found by
+runs of words that begin at anchors chosen by the words themselves. Each place
+of such a run is then compared with its first one, word by word to both ends.
+
+Two passages of 50 words or more with a similarity of ``PERCENT`` have
+``SEED_WORDS + ANCHOR_REACH - 1`` (24) equal words in a row, which hold a whole
+run wherever they stand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm.graphs import components, stage
-from roadlake.llm.textarrays import (SHINGLE_WORDS, Words, lists, mixed, sequence_codes, signed, slices, word_bounds,
-                                     words)
+from roadlake.llm.graphs import stage
+from roadlake.llm.textarrays import SHINGLE_WORDS, Words, mixed, sequence_codes, signed, slices, word_bounds, words
 
-PARAGRAPH_WORDS = 25
-ANCHOR_REACH = 26
+PASSAGE_WORDS = 25
+SEED_WORDS = 12
+ANCHOR_REACH = 13
 PERCENT = 80
-ROWS = 2
-RECALL = 0.99
-
-
-def bands_for(percent: int, rows: int, recall: float) -> int:
-    """How many bands of ``rows`` minima find a pair of this similarity with the wanted recall."""
-    return ceil(log(1 - recall) / log(1 - (percent / 100) ** rows))
-
-
-BANDS = bands_for(PERCENT, ROWS, RECALL)
+_APART = np.subtract.outer(np.arange(PASSAGE_WORDS + 1), np.arange(PASSAGE_WORDS + 1))
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -52,31 +46,21 @@ def anchors(runs: np.ndarray, reach: int = ANCHOR_REACH) -> np.ndarray:
     return np.flatnonzero(highest == runs)
 
 
-class Paragraphs:
-    """Paragraphs of one text: the word at which each begins, and a code of its content."""
+def seeds(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of a text's anchored runs, and codes of their words.
 
-    width = PARAGRAPH_WORDS - SHINGLE_WORDS + 1
-
-    def __init__(self, code: np.ndarray) -> None:
-        self.runs = sequence_codes(code, SHINGLE_WORDS)
-        if len(self.runs) < self.width:
-            self.position, self.content = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
-            return
-        position = anchors(self.runs)
-        position = np.unique(np.minimum(position, len(self.runs) - self.width))
-        total = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mixed(self.runs), dtype=np.uint64)])
-        content = total[position + self.width] - total[position]
-        self.content, kept = np.unique(content, return_index=True)
-        self.position = position[kept]
-
-    def bands(self) -> np.ndarray:
-        """One row for each paragraph with a code for each band."""
-        codes = np.zeros((len(self.position), BANDS), dtype=np.uint64)
-        for k in range(BANDS * ROWS):
-            factor = mixed(np.array([k + 1], dtype=np.uint64)) | np.uint64(1)
-            least = _lowest(self.runs * factor, self.width)[self.position]
-            codes[:, k // ROWS] = mixed(codes[:, k // ROWS] + least + np.uint64(k))
-        return codes
+    At each anchor stand a run of ``SEED_WORDS`` and one of ``PASSAGE_WORDS``.
+    The short ones find near copies. The long ones find the first place of a
+    passage whose short runs all occur earlier, in other surroundings.
+    """
+    if len(code) < PASSAGE_WORDS:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
+    runs = sequence_codes(code, SEED_WORDS)
+    at = anchors(runs)
+    long = at[at <= len(code) - PASSAGE_WORDS]
+    rest = PASSAGE_WORDS - SEED_WORDS
+    wide = mixed(mixed(runs[long] + np.uint64(1)) + mixed(runs[long + SEED_WORDS] + np.uint64(2)) + runs[long + rest])
+    return np.concatenate([at, long]), np.concatenate([runs[at], wide])
 
 
 def _texts(found: Words) -> Iterator[np.ndarray]:
@@ -85,84 +69,160 @@ def _texts(found: Words) -> Iterator[np.ndarray]:
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, position, content) of every paragraph."""
+    """(doc_id, position, content) of every anchored run."""
     for batch in batches:
         for part in slices(batch.column(1)):
-            each = [Paragraphs(code) for code in _texts(words(part))]
-            rows = np.repeat(np.arange(len(each)), [len(p.position) for p in each])
+            each = [seeds(code) for code in _texts(words(part))]
+            rows = np.repeat(np.arange(len(each)), [len(at) for at, _ in each])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows + part.first_row)),
-                 pa.array(np.concatenate([p.position for p in each]).astype(np.int32)),
-                 pa.array(signed(np.concatenate([p.content for p in each])))], ["doc_id", "position", "content"])
+                 pa.array(np.concatenate([at for at, _ in each]).astype(np.int32)),
+                 pa.array(signed(np.concatenate([content for _, content in each])))], ["doc_id", "position", "content"])
+
+
+class Match(NamedTuple):
+    """Words ``first`` to ``end`` of a text that repeat ``other_first`` to ``other_end`` of another."""
+
+    first: int
+    end: int
+    other_first: int
+    other_end: int
+
+
+def _equal(a: np.ndarray, b: np.ndarray, i: int, j: int) -> int:
+    """How many words are equal from here on."""
+    start, step = i, 64
+    while True:
+        n = min(step, len(a) - i, len(b) - j)
+        differs = a[i:i + n] != b[j:j + n]
+        if differs.any():
+            return i + int(differs.argmax()) - start
+        i, j = i + n, j + n
+        if n < step:
+            return i - start
+        step *= 2
 
 
-def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, content, bands) of every paragraph."""
-    for batch in batches:
-        for part in slices(batch.column(1)):
-            each = [(row, Paragraphs(code)) for row, code in enumerate(_texts(words(part)), part.first_row)]
-            each = [(row, p) for row, p in each if len(p.position)]
-            if each:
-                rows = np.repeat([row for row, _ in each], [len(p.position) for _, p in each])
-                bands = np.concatenate([p.bands() for _, p in each])
-                ends = pa.array(np.arange(len(bands) + 1, dtype=np.int32) * BANDS)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows)), pa.array(signed(np.concatenate([p.content for _, p in each]))),
-                     pa.ListArray.from_arrays(ends, pa.array(signed(bands.ravel())))], ["doc_id", "content", "bands"])
-
-
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(content, shingles) of the paragraphs that begin at the given positions."""
-    for batch in batches:
-        for part in slices(batch.column(0)):
-            ids, found = [], []
-            for row, code in enumerate(_texts(words(part)), part.first_row):
-                text = Paragraphs(code)
-                wanted = np.isin(text.position, batch.column(1)[row].values.to_numpy(zero_copy_only=False))
-                ids.append(text.content[wanted])
-                found += [np.unique(text.runs[p:p + text.width]) for p in text.position[wanted]]
-            yield pa.RecordBatch.from_arrays([pa.array(signed(np.concatenate(ids))), lists(found)],
-                                             ["content", "shingles"])
-
-
-def _similar_contents(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """Links (a, b) between the codes of different but similar paragraphs.
-
-    Within a band, each paragraph is compared with the first one and with the
-    one before it, in the order of their codes, unless both are of one
-    document, where paragraphs overlap.
+class _Direction:
+    """Two texts read from one end to the other.
+
+    ``later`` is 1 or -1 if both are the same text, so that no place is
+    compared with itself or a later one, and else 0.
     """
-    banded = texts.mapInArrow(_banded, "doc_id long, content long, bands array<long>")
-    order = Window.partitionBy("band").orderBy("content", "doc_id")
-    own = F.struct("content", "doc_id")
-    rows = (banded.select(F.explode("bands").alias("band"), "content", "doc_id")
-            .withColumn("others", F.array(F.first(own).over(order), F.lag(own).over(order)))
-            .select("content", "doc_id", F.explode("others").alias("other")))
-    pairs = (rows.where("other.content <> content and other.doc_id <> doc_id")
-             .select(F.col("content").alias("a"), F.col("other.content").alias("b")).distinct())
-    pairs = stage(pairs, "pairs")
 
-    wanted = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
-    holders = (places.join(wanted, "content").groupBy("content")
-               .agg(F.min(F.struct("doc_id", "position")).alias("at"))
-               .groupBy("at.doc_id").agg(F.collect_set("at.position").alias("positions")))
-    contents = (texts.join(holders.hint("shuffle_hash"), "doc_id").select("text", "positions")
-                .mapInArrow(_shingles, "content long, shingles array<long>"))
-    contents = stage(contents.dropDuplicates(["content"]), "paragraphs")
-    side = lambda name: contents.select(F.col("content").alias(name), F.col("shingles").alias(f"of_{name}"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(common * (100 + PERCENT) >= (F.size("of_a") + F.size("of_b")) * PERCENT).select("a", "b"))
+    def __init__(self, a: np.ndarray, b: np.ndarray, later: int) -> None:
+        self.a, self.b, self.later = a, b, later
+        self.of_a, self.of_b = sequence_codes(a, SHINGLE_WORDS), sequence_codes(b, SHINGLE_WORDS)
+
+    def ends(self, i: int, j: int) -> np.ndarray:
+        """Where the equal words from here on end, and again after each difference, with the length of each run."""
+        n, out = _equal(self.a, self.b, i, j), []
+        while True:
+            i, j = i + n, j + n
+            out.append((i, j, n))
+            again = np.equal.outer(self.of_a[i:i + PASSAGE_WORDS + 1], self.of_b[j:j + PASSAGE_WORDS + 1])
+            apart = _APART[:again.shape[0], :again.shape[1]]
+            if self.later:
+                again &= (apart + (i - j)) * self.later > 0
+            x, y = np.nonzero(again)
+            if not len(x):
+                return np.array(out)
+            nearest = (x + y).argmin()
+            x, y = int(x[nearest]), int(y[nearest])
+            n = _equal(self.a, self.b, i + x, j + y)
+            if n < max(x, y):
+                return np.array(out)
+            i, j = i + x, j + y
+
+
+def _furthest(ends: np.ndarray, size: int, same: int) -> int:
+    """The last end up to which both texts are similar, given the words and equal shingles on the other side."""
+    equal = same + np.concatenate([[0], np.cumsum(np.maximum(ends[1:, 2] - SHINGLE_WORDS + 1, 0))])
+    both = ends[:, 0] + ends[:, 1] + size - 2 * (SHINGLE_WORDS - 1)
+    return int(np.flatnonzero((equal * (100 + PERCENT) >= both * PERCENT) | (np.arange(len(ends)) == 0))[-1])
+
+
+def matches(a: np.ndarray, b: np.ndarray, places: list[tuple[int, int]], same_text: bool = False) -> list[Match]:
+    """The passages of ``a`` that repeat one of ``b``, out of places where both have a run in common."""
+    ahead, back = _Direction(a, b, int(same_text)), _Direction(a[::-1], b[::-1], -int(same_text))
+    found: list[Match] = []
+    seen: dict[int, int] = {}
+    for i, j in sorted(places):
+        if i < seen.get(i - j, 0) or any(m.first <= i < m.end and m.other_first <= j < m.other_end for m in found[-1:]):
+            continue
+        right, left = ahead.ends(i, j), back.ends(len(a) - i, len(b) - j)
+        seen[i - j] = int(right[0, 0])
+        middle = int(right[0, 2] + left[0, 2]) - SHINGLE_WORDS + 1
+        right[:, :2] -= [i, j]
+        left[:, :2] -= [len(a) - i, len(b) - j]
+        r = l = 0
+        more = lambda ends, k: int(np.maximum(ends[1:k + 1, 2] - SHINGLE_WORDS + 1, 0).sum())
+        for _ in range(2):
+            r = _furthest(right, int(left[l, 0] + left[l, 1]), middle + more(left, l))
+            l = _furthest(left, int(right[r, 0] + right[r, 1]), middle + more(right, r))
+        match = Match(i - int(left[l, 0]), i + int(right[r, 0]), j - int(left[l, 1]), j + int(right[r, 1]))
+        if match.end - match.first >= PASSAGE_WORDS:
+            found.append(match)
+    return found
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of words that repeat (removed) and those that they repeat (not removed)."""
+    for batch in batches:
+        rows: list[tuple[int, int, int, int, bool]] = []
+        for doc, other, places, text, other_text in zip(*batch.columns):
+            a, b = (next(_texts(words(next(slices(pa.array([x.as_py()], pa.string())))))) for x in (text, other_text))
+            doc, other = doc.as_py(), other.as_py()
+            pairs = [(x["position"], x["other"]) for x in places.as_py()]
+            pairs = [(i, j) for i, j in pairs if i < len(a) and j < len(b)]
+            for m in matches(a, b, pairs, doc == other):
+                rows += [(doc, m.first, m.end, other, True), (other, m.other_first, m.other_end, other, False)]
+        columns = list(zip(*rows)) or [()] * 5
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
+                                         ["doc_id", "first_word", "end", "original_id", "removed"])
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's spans, joined where they overlap; what is removed doesn't count as an original."""
+    for batch in batches:
+        rows: list[tuple[int, int, int, int, bool]] = []
+        for doc, spans in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            cuts: list[list[int]] = []
+            stays: list[list[int]] = []
+            for x in sorted(spans, key=lambda x: x["first_word"]):
+                own = cuts if x["removed"] else stays
+                if own and x["first_word"] < own[-1][1]:
+                    own[-1][1:] = [max(own[-1][1], x["end"]), min(own[-1][2], x["original_id"])]
+                else:
+                    own.append([x["first_word"], x["end"], x["original_id"]])
+            rows += [(doc, first, end - first, original, True) for first, end, original in cuts]
+            k = 0
+            for first, end, original in stays:
+                while k < len(cuts) and cuts[k][1] <= first:
+                    k += 1
+                n = k
+                while first < end:
+                    stop = min(end, cuts[n][0]) if n < len(cuts) else end
+                    if first < stop:
+                        rows.append((doc, first, stop - first, original, False))
+                    first = cuts[n][1] if n < len(cuts) else end
+                    n += 1
+        columns = list(zip(*rows)) or [()] * 5
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
+                                         ["doc_id", "first_word", "n_words", "original_id", "removed"])
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Spans of words that repeat, exactly or nearly, in several documents.
 
     Returns ``doc_id``, ``first_word`` (from 0), ``n_words``, ``original_id``
-    (the document that keeps the passage: the smallest id that has it) and
-    ``removed`` (false for the copy that stays). Overlapping paragraphs of a
-    document make one span. A passage of 50 words or more is always found if
-    it repeats exactly; shorter ones of 25 words or more may be.
+    (the earlier document that has the passage) and ``removed`` (false for the
+    copy that stays). Overlapping passages of a document make one span. A
+    passage counts from ``PASSAGE_WORDS`` words on, if ``PERCENT`` percent of
+    the shingles of both copies are common. Further copies in one document are
+    removed too, in the original as well.
 
     Rows without an id, null texts and texts under 25 words have no spans. Of
     rows that repeat an id, all count as one document. Other columns are not
@@ -171,21 +231,25 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     texts = texts.where("doc_id is not null")
     places = stage(texts.mapInArrow(_places, "doc_id long, position int, content long"), "places")
-    linked = components(stage(_similar_contents(texts, places), "similar"))
-
-    rows = (places.join(linked, F.col("content") == F.col("node"), "left")
-            .select("doc_id", "position", F.coalesce("root", "content").alias("passage")))
-    shared = (rows.groupBy("passage").agg(F.min("doc_id").alias("original_id"), F.max("doc_id").alias("last"))
-              .where("original_id < last").drop("last"))
-    rows = rows.join(shared, "passage").withColumn("removed", F.col("doc_id") != F.col("original_id"))
-    order = Window.partitionBy("doc_id", "removed").orderBy("position")
-    apart = F.col("position") > F.coalesce(F.lag("position").over(order), F.lit(-PARAGRAPH_WORDS - 1)) + PARAGRAPH_WORDS
-    return (rows.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
-            .groupBy("doc_id", "removed", "span")
-            .agg(F.min("position").alias("first_word"),
-                 (F.max("position") + PARAGRAPH_WORDS - F.min("position")).alias("n_words"),
-                 F.min("original_id").alias("original_id"))
-            .select("doc_id", "first_word", "n_words", "original_id", "removed"))
+    shared = (places.groupBy("content").agg(F.min(F.struct("doc_id", "position")).alias("at"), F.max("doc_id").alias("last"))
+              .where("at.doc_id < last").select("content", "at"))
+    pairs = (places.join(shared, "content").where("doc_id <> at.doc_id or position <> at.position")
+             .groupBy("doc_id", F.col("at.doc_id").alias("other_id"))
+             .agg(F.collect_set(F.struct("position", F.col("at.position").alias("other"))).alias("places")))
+    pairs = stage(pairs, "pairs")
+
+    wanted = pairs.select("doc_id").union(pairs.select("other_id")).distinct()
+    involved = stage(texts.join(wanted, "doc_id").distinct(), "involved")
+    others = involved.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text"))
+    spans = stage(pairs.join(involved, "doc_id").join(others, "other_id")
+                  .select("doc_id", "other_id", "places", "text", "other_text")
+                  .mapInArrow(_compared, "doc_id long, first_word int, end int, original_id long, removed boolean"), "spans")
+    # Of spans that begin at one word the longest says all, so a document has no more of them than words.
+    longest = spans.groupBy("doc_id", "removed", "first_word").agg(
+        F.max("end").alias("end"), F.min("original_id").alias("original_id"))
+    return (longest.groupBy("doc_id")
+            .agg(F.collect_list(F.struct("first_word", "end", "original_id", "removed")).alias("spans"))
+            .mapInArrow(_merged, "doc_id long, first_word int, n_words int, original_id long, removed boolean"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

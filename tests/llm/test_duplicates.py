@@ -86,6 +86,20 @@ def test_pasted_passage_is_found_and_cut(documents):
         assert len(text.split()) - 55 <= len(left) < len(text.split()) and set(left) <= set(text.split())
 
 
+def test_a_changed_word_does_not_hide_a_passage(documents):
+    rows, rests = [], {}
+    for k in range(40):
+        passage, rest = prose(400 + k, 60).split(), prose(600 + k, 30)
+        rows.append((k, f"{prose(500 + k, 30)} {' '.join(passage)}"))
+        # The changed word moves from the sixth place to the sixth last.
+        at = 5 + k * 49 // 39
+        passage[at:at + 1] = [["changed"], [], [passage[at], "added"]][k % 3]
+        rows.append((100 + k, f"{rest} {' '.join(passage)}"))
+        rests[100 + k] = rest.split()
+    texts = {r.doc_id: r.text.split() for r in without_repeats(documents(*rows)).collect()}
+    assert {i: texts[i] for i in rests} == rests
+
+
 def test_passages_of_odd_rows(documents):
     assert repeated_passages(documents(*ODD)).count() == 0
     kept = without_repeats(documents(*ODD))
