@@ -233,6 +233,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     places = stage(texts.mapInArrow(_places, "doc_id long, position int, content long"), "places")
     shared = (places.groupBy("content").agg(F.min(F.struct("doc_id", "position")).alias("at"), F.max("doc_id").alias("last"))
               .where("at.doc_id < last").select("content", "at"))
+    shared = stage(shared, "shared")
     pairs = (places.join(shared, "content").where("doc_id <> at.doc_id or position <> at.position")
              .groupBy("doc_id", F.col("at.doc_id").alias("other_id"))
              .agg(F.collect_set(F.struct("position", F.col("at.position").alias("other"))).alias("places")))

@@ -86,6 +86,15 @@ def test_pasted_passage_is_found_and_cut(documents):
         assert len(text.split()) - 55 <= len(left) < len(text.split()) and set(left) <= set(text.split())
 
 
+def test_every_copy_of_a_passage_goes_whole(documents):
+    passage, apart = prose(20, 50), [prose(300 + k, 40) for k in range(8)]
+    rows = [(0, f"{apart[0]} {passage} {apart[1]} {passage}"), (1, f"{apart[2]} {passage} {apart[3]} {passage} {apart[4]}"),
+            (2, f"{passage} {apart[5]}"), (3, f"{apart[6]} {passage}")]
+    texts = {r.doc_id: r.text.split() for r in without_repeats(documents(*rows)).collect()}
+    assert texts == {0: f"{apart[0]} {passage} {apart[1]}".split(), 1: " ".join(apart[2:5]).split(),
+                     2: apart[5].split(), 3: apart[6].split()}
+
+
 def test_a_changed_word_does_not_hide_a_passage(documents):
     rows, rests = [], {}
     for k in range(40):
