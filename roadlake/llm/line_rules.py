@@ -11,7 +11,6 @@ SPACES = " \t\n\x0b\x0c\r"
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 LINE_DOCUMENTS = 10
-LINE_PERCENT = 1
 MOST_COMMON_PERCENT = 80
 _WINDOW = 5
 _PLACE_BITS = 24
@@ -83,21 +82,26 @@ def _line_hashes(text: str = "text") -> Column:
 
 
 def common_lines(docs: DataFrame, host: str = "source") -> DataFrame:
-    """One row per host with the hashes of the lines that too many of its documents contain.
+    """(_host, line) of the lines in more than ``LINE_DOCUMENTS`` of a host's documents, by their hashes.
 
-    Those are lines in more than ``LINE_DOCUMENTS`` documents and more than
-    ``LINE_PERCENT`` percent of the host's documents; a document counts once,
-    however often it repeats a line. The share bounds the list: a host has at
-    most ``100 / LINE_PERCENT`` common lines for every line of its average
-    document.
+    A document counts once, however often it repeats a line.
     """
-    lines = F.array_distinct(_line_hashes())
-    counts = (docs.select(F.col(host).alias("_host"), F.explode(lines).alias("line"))
-              .groupBy("_host", "line").agg(F.count("*").alias("n")).where(F.col("n") > LINE_DOCUMENTS))
-    hosts = docs.groupBy(F.col(host).alias("_of")).agg(F.count("*").alias("documents"))
-    return (counts.join(hosts, F.col("_host").eqNullSafe(F.col("_of")))
-            .where(F.col("n") * 100 > F.col("documents") * LINE_PERCENT)
-            .groupBy("_host").agg(F.collect_set("line").alias("_common")))
+    return (docs.select(F.col(host).alias("_host"), F.explode(F.array_distinct(_line_hashes())).alias("line"))
+            .groupBy("_host", "line").agg(F.count("*").alias("n")).where(F.col("n") > LINE_DOCUMENTS)
+            .select("_host", "line"))
+
+
+def _common_places(docs: DataFrame, host: str) -> DataFrame:
+    """(_host, _text, _common) of the texts with common lines: where those stand, and their characters.
+
+    Texts go by their hash, as equal ones of a host have the same common lines.
+    """
+    lines = F.arrays_zip(_line_hashes().alias("line"),
+                         F.transform(F.split("text", "\n"), lambda line: F.length(line)).alias("chars"))
+    rows = docs.select(F.col(host).alias("_of"), F.xxhash64("text").alias("_text"), F.posexplode(lines).alias("at", "own"))
+    common = common_lines(docs, host)
+    return (rows.join(common, F.col("_of").eqNullSafe(F.col("_host")) & (F.col("own.line") == F.col("line")))
+            .groupBy("_host", "_text").agg(F.collect_set(F.struct("at", "own.chars")).alias("_common")))
 
 
 def check_documents(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -114,22 +118,20 @@ def check_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     fail. Repeated rows count each. Columns of ``docs`` with the names of new
     ones are replaced.
     """
-    rows = text_measures(docs).withColumns({
-        "_hashes": _line_hashes(), "_chars": F.transform(F.split("text", "\n"), lambda line: F.length(line))})
-    rows = rows.join(common_lines(docs, host), F.col(host).eqNullSafe(F.col("_host")), "left")
-    common = lambda i: F.array_contains("_common", F.get("_hashes", i))
     total = lambda values: F.aggregate(values, F.lit(0), lambda n, value: n + value)
-    chars = total(F.filter("_chars", lambda _, i: common(i)))
-    left = F.filter(F.split("text", "\n"), lambda _, i: ~common(i))
+    rows = text_measures(docs).withColumns({
+        "_key": F.xxhash64("text"), "_all": total(F.transform(F.split("text", "\n"), lambda line: F.length(line)))})
+    rows = rows.join(_common_places(docs, host),
+                     F.col(host).eqNullSafe(F.col("_host")) & (F.col("_key") == F.col("_text")), "left")
+    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_common.at", i))
     rows = rows.withColumns({
-        "common_chars": F.coalesce(F.when(F.col("_common").isNotNull(), chars), F.lit(0)).cast("long"),
+        "common_chars": F.coalesce(total(F.col("_common.chars")), F.lit(0)).cast("long"),
         "base_failed": (F.col("n_words") < LEAST_WORDS)
         | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED_PERCENT),
-        "clean_text": F.when(F.col("_common").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")),
-        "_all": total("_chars")})
+        "clean_text": F.when(F.col("_common").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))})
     depleted = F.col("common_chars") * 100 > F.col("_all") * MOST_COMMON_PERCENT
     return (rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(depleted, F.lit(False)))
-            .drop("_hashes", "_chars", "_host", "_common", "_all"))
+            .drop("_key", "_host", "_text", "_common", "_all"))
 
 
 def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -66,6 +66,14 @@ def test_common_lines_deplete_a_document(documents):
     assert all(out[k].kept and menu not in out[k].clean_text for k in range(30))
 
 
+def test_a_line_is_common_on_a_large_host_too(documents):
+    menu = "home about contact imprint privacy terms login register search help"
+    rows = [(k, f"{menu}\n{menu}\nonly {k}") for k in range(12)] + [(100 + k, prose(k, 12)) for k in range(1300)]
+    out = {r.doc_id: r for r in check_documents(documents(*rows, rows[3])).collect()}
+    assert all(out[k].common_chars == 2 * len(menu) + len(f"only {k}") and not out[k].kept for k in range(12))
+    assert all(out[100 + k].common_chars == 0 for k in range(1300))
+
+
 @pytest.mark.parametrize("text,labels", [
     ("Released under the MIT License.", {"mit"}), ("SPDX-License-Identifier: BSD-3-Clause", {"bsd-3"}),
     ("licensed under the GNU General Public License, version 3", {"gpl-3"}),
