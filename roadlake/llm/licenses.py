@@ -81,6 +81,36 @@ WORDINGS = [
     (0.7, b"copying", rb"(?:see )?copying (?:for )?(?:the )?{name}"),
 ]
 
+# Sentences of the licenses themselves and of the headers that they ask for: label | score | keyword | words, "?" after
+# optional ones and "/" between choices. A longer sentence with a higher score hides a shorter one within it.
+TEXTS = """
+mit | 0.92 | hereby | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction
+ncsa | 0.92 | hereby | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software without restriction
+boost | 0.92 | hereby | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license
+ofl | 0.92 | hereby | permission is hereby granted free of charge to any person obtaining a copy of the font software
+mit | 0.6 | hereby | permission is hereby granted free of charge
+bsd | 0.75 | redistribution | redistribution and use in source and binary forms
+bsd-3 | 0.9 | endorse | neither the name of the copyright holder/owner nor the names of its contributors may be used to endorse or promote products derived from this software
+bsd-4 | 0.9 | advertising | all advertising materials mentioning features or use of this software must display the following acknowledgement/acknowledgment
+isc | 0.9 | hereby | permission to use copy modify and or? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice
+0bsd | 0.85 | hereby | permission to use copy modify and or? distribute this software for any purpose with or without fee is hereby granted
+postgresql | 0.9 | hereby | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+zlib | 0.9 | misrepresented | the origin of this software must not be misrepresented you must not claim that you wrote the original software
+apache-2 | 0.9 | contributor | subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license
+apache-2 | 0.8 | unless | unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis
+gpl-3 | 0.9 | copyleft | the gnu general public license is a free copyleft license for software and other kinds of works
+gpl-2 | 0.97 | redistribute | redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either? version 2
+gpl-3 | 0.97 | redistribute | redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either? version 3
+lgpl-2.1 | 0.97 | redistribute | redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either? version 2 1
+lgpl-3 | 0.97 | redistribute | redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either? version 3
+agpl-3 | 0.97 | redistribute | redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either? version 3
+mpl-2 | 0.97 | source | this source code form is subject to the terms of the mozilla public license v 2 0
+epl-2 | 0.9 | accompanying | the accompanying program is provided under the terms of this eclipse public license
+unlicense | 0.9 | unencumbered | this is free and unencumbered software released into the public domain
+wtfpl | 0.9 | verbatim | everyone is permitted to copy and distribute verbatim or modified copies of this license document and changing it is allowed as long as the name is changed
+cc0 | 0.9 | deed | the person who associated a work with this deed has dedicated the work to the public domain
+"""
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -119,7 +149,7 @@ def _plain(text: str) -> bytes:
 
 @cache
 def rules() -> tuple[Rule, ...]:
-    """All signatures, by wording and then in the order of the license list."""
+    """All signatures: those of names by wording and then in the order of the license list, and those of texts."""
     found = []
     for score, keyword, wording in WORDINGS:
         for line in LICENSES.strip().splitlines():
@@ -135,9 +165,19 @@ def rules() -> tuple[Rule, ...]:
             pattern = pattern.replace(part.encode(), inner)
             found.append(Rule(label, score, tuple(k for k in (keyword, first.encode()) if k),
                               re.compile(_BEFORE + pattern + _AFTER)))
+    for line in TEXTS.strip().splitlines():
+        label, sure, keyword, sentence = (x.strip() for x in line.split("|"))
+        found.append(Rule(label, float(sure), (keyword.encode(),),
+                          re.compile(_BEFORE + _name_pattern(sentence) + _AFTER)))
     return tuple(found)
 
 
+@cache
+def _keywords() -> tuple[bytes, ...]:
+    """The first keyword of every signature: a text without any of them has no mention."""
+    return tuple(dict.fromkeys(rule.keywords[0] for rule in rules()))
+
+
 @cache
 def _phrases() -> tuple[tuple[str, bytes, re.Pattern[bytes]], ...]:
     return tuple((label, max(phrase.split(), key=len).encode() if " by " not in phrase else phrase.split()[0].encode(),
@@ -156,7 +196,7 @@ def mentions(text: bytes) -> list[Mention]:
     Every rule whose keywords occur is run. A mention that lies within that of
     an earlier rule, or within a longer one of the same wording, is dropped.
     """
-    if not any(keyword in text for _, keyword, _ in WORDINGS):
+    if not any(keyword in text for keyword in _keywords()):
         return []
     present = cache(lambda keyword: keyword in text)
     found = [Mention(m.start(), m.end(), rule.label, rule.score, rank) for rank, rule in enumerate(rules())

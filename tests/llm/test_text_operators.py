@@ -85,6 +85,20 @@ def test_license_rules(text, labels):
     assert {m.label for m in mentions(text.lower().encode())} == labels
 
 
+@pytest.mark.parametrize("text,labels", [
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+     "documentation files (the \"Software\"), to deal\nin the Software without restriction, including", {"mit"}),
+    ("Permission is hereby granted, free of charge", {"mit"}),
+    ("Permission is hereby granted, free of charge, to any person or organization\nobtaining a copy of the software and "
+     "accompanying documentation covered by\nthis license", {"boost"}),
+    ("# Redistribution and use in source and binary forms, with or without\n# modification, are permitted", {"bsd"}),
+    ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by\n"
+     "the Free Software Foundation, either version 3 of the License", {"gpl-3"}),
+    ("Permission is granted to use the free source of water", set())])
+def test_license_texts_without_a_name(text, labels):
+    assert {m.label for m in mentions(text.lower().encode())} == labels
+
+
 def test_phrase_words_stand_together(documents):
     assert phrase_places(b"xcc by nc cc-by-nc ccc by nc") == [(10, "cc-by-nc")]
     (row,) = scan_licenses(documents((1, "Émile: Apache License, Version 2.0"))).collect()
