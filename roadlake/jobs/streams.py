@@ -24,8 +24,9 @@ from roadlake.plans import bootstrap, rules
 from roadlake.session import pin_utc, run_dir
 from roadlake.functions.timeparts import utc_date
 from roadlake.sources import topics as tp
+from roadlake.sources import versions
 from roadlake.sources.tables import read_table
-from roadlake.streaming import jobs, replay
+from roadlake.streaming import jobs, layers, replay
 
 AVAILABLE_NOW = {"availableNow": True}
 RESUME_SPLIT = dt.datetime(2025, 2, 15, tzinfo=dt.timezone.utc)
@@ -33,16 +34,16 @@ BACKFILL_FIRST = dt.date(2025, 2, 1)
 BACKFILL_LAST = dt.date(2025, 2, 7)
 
 
-def table_stream(spark: SparkSession, base: str, name: str, max_files: int = 1) -> DataFrame:
-    """A landed table read as a file stream.
+def file_pattern(base: str, name: str) -> str:
+    """A pattern that only the one file of a landed table matches, as file streams watch folders or patterns."""
+    return os.path.join(base, f"{name[:-1]}[{name[-1]}].parquet")
 
-    The file source watches folders; a landed table is one file, so it is named
-    by a glob pattern that matches only that file, with the folder as base path.
-    """
+
+def table_stream(spark: SparkSession, base: str, name: str, max_files: int = 1) -> DataFrame:
+    """A landed table read as a file stream."""
     schema = read_table(spark, base, name).schema
-    pattern = os.path.join(base, f"{name[:-1]}[{name[-1]}].parquet")
     return (spark.readStream.schema(schema).option("basePath", base)
-            .option("maxFilesPerTrigger", str(max_files)).parquet(pattern))
+            .option("maxFilesPerTrigger", str(max_files)).parquet(file_pattern(base, name)))
 
 
 def _run_twice(start) -> None:
@@ -133,24 +134,13 @@ def silver_flow_backfill(spark: SparkSession, base: str, first: dt.date = BACKFI
     """Rebuild silver windows for a UTC date range in batch, replacing only that range."""
     path = os.path.join(run_dir(spark, "silver_backfill"), "silver_flow")
     _write_silver(emitted_silver_windows(spark, base), path)
-    for _ in range(2):  # a second run replaces the same partitions with the same rows
-        backfill_silver(spark, base, path, first, last)
-    rows = spark.read.parquet(path).filter(F.col("window_date").between(F.lit(first), F.lit(last)))
+    readings, sites = read_table(spark, base, "flow_readings"), read_table(spark, base, "sites")
+    for _ in range(2):  # a second run replaces the same windows with the same rows
+        layers.rebuild_windows(spark, path, readings, sites, first, last)
+    rows = versions.read(spark, path).filter(F.col("window_date").between(F.lit(first), F.lit(last)))
     return rows.select("location_name", "city", "window_start", "sample_count", "avg_speed_kmh", "congestion_level")
 
 
-def backfill_silver(spark: SparkSession, base: str, silver_path: str, first: dt.date, last: dt.date) -> None:
-    """Overwrite the (city, window_date) partitions of the range with a batch rollup of every reading.
-
-    Late and repeated rows all count (no watermark in batch); partitions
-    outside the range are untouched because the overwrite is dynamic.
-    """
-    from roadlake.functions.timeparts import utc_date
-    enriched = _enriched(spark, base)
-    in_range = enriched.filter(utc_date(F.col("event_time")).between(F.lit(first), F.lit(last)))
-    _write_silver(rollup.flow_window_rollup(in_range), silver_path)
-
-
 def gold_flow_stream(spark: SparkSession, base: str) -> DataFrame:
     """Flow facts of the emitted windows, loaded if absent."""
     d = Dimensions(spark, base)
@@ -165,7 +155,7 @@ def gold_flow_stream(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- streams over landed tables ---------------------------------------------------------------
 
-def _warehouse(spark: SparkSession, base: str, root: str) -> dict[str, str]:
+def warehouse_tables(spark: SparkSession, base: str, root: str) -> dict[str, str]:
     d = Dimensions(spark, base)
     shape_flow = facts.fact_traffic_flow(
         rollup.flow_window_rollup(enrich.enrich_flow(read_table(spark, base, "flow_readings").limit(0),
@@ -183,8 +173,8 @@ def warehouse_bootstrap(spark: SparkSession, base: str) -> DataFrame:
     """Create the warehouse once (dimensions seeded, facts empty); a second call changes nothing."""
     pin_utc(spark)
     root = run_dir(spark, "warehouse")
-    _warehouse(spark, base, root)
-    paths = _warehouse(spark, base, root)
+    warehouse_tables(spark, base, root)
+    paths = warehouse_tables(spark, base, root)
     return bootstrap.table_counts(spark, paths)
 
 
@@ -205,7 +195,7 @@ def gold_incident_stream(spark: SparkSession, base: str) -> DataFrame:
     from roadlake.streaming.medallion import dimension_reader
     pin_utc(spark)
     root = run_dir(spark, "gold_incidents")
-    paths = _warehouse(spark, base, root)
+    paths = warehouse_tables(spark, base, root)
     reader = dimension_reader(os.path.dirname(paths["dim_date"]), os.path.join(base, "sites.parquet"))
     path, ck = os.path.join(root, "fact_incidents"), os.path.join(root, "_checkpoint")
     _run_twice(lambda: jobs.gold_incidents(table_stream(spark, base, "incident_reports"), path, ck, reader,

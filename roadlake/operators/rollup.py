@@ -101,3 +101,50 @@ def sliding_rollup(enriched: DataFrame, size: str = "60 minutes", slide: str = "
     return out.select("location_name", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "sample_count", "avg_speed_kmh",
                       "avg_congestion_ratio", "min_congestion_ratio")
+
+
+# ---- rollups that later readings can correct -------------------------------------------------
+#
+# A mean can't be corrected by one more reading, its sum and count can. ``parts`` holds what
+# the measures of a window are made of, in a form that merges with the parts of more readings.
+
+_ENDS = {"min_speed_kmh": ("current_speed_kmh", F.min), "max_speed_kmh": ("current_speed_kmh", F.max),
+         "min_congestion_ratio": ("congestion_ratio", F.min), "max_congestion_ratio": ("congestion_ratio", F.max)}
+PART_KEYS = ["location_name", "window_start", "window_end"]
+
+
+def _struct(**columns: Column) -> Column:
+    return F.struct(*[c.alias(name) for name, c in columns.items()])
+
+
+def window_parts(enriched: DataFrame, window: str = catalog.WINDOW) -> DataFrame:
+    """One row per location and window with the ``parts`` of its readings."""
+    first = lambda value: F.min(F.when(F.col(value).isNotNull(), F.struct(F.col("ingested_at").alias("o"), F.col(value).alias("v"))))
+    parts = _struct(
+        means=_struct(**{name: _struct(total=F.sum(F.col(src).cast("double")), n=F.count(src)) for name, src in MEASURES}),
+        ends=_struct(**{name: agg(src) for name, (src, agg) in _ENDS.items()}),
+        firsts=_struct(**{name: first(src) for name, src in FIRST_VALUES}),
+        sample_count=F.count(F.lit(1)))
+    return (enriched.groupBy(F.window("event_time", window).alias("w"), "location_name").agg(parts.alias("parts"))
+            .select("location_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "parts"))
+
+
+def merge_parts(rows: DataFrame) -> DataFrame:
+    """Merge rows of the same location and window; the order and grouping of readings don't matter."""
+    part = lambda *path: F.col(".".join(["parts", *path]))
+    merged = _struct(
+        means=_struct(**{name: _struct(total=F.sum(part("means", name, "total")), n=F.sum(part("means", name, "n")))
+                         for name, _ in MEASURES}),
+        ends=_struct(**{name: agg(part("ends", name)) for name, (_, agg) in _ENDS.items()}),
+        firsts=_struct(**{name: F.min(part("firsts", name)) for name, _ in FIRST_VALUES}),
+        sample_count=F.sum(part("sample_count")))
+    return rows.groupBy(*PART_KEYS).agg(merged.alias("parts"))
+
+
+def rollup_of_parts(rows: DataFrame) -> DataFrame:
+    """The columns of ``flow_window_rollup`` but the city, with the ``parts`` beside them."""
+    measures = {name: F.try_divide(F.col(f"parts.means.{name}.total"), F.col(f"parts.means.{name}.n")) for name, _ in MEASURES}
+    measures |= {name: F.col(f"parts.ends.{name}") for name in _ENDS}
+    measures |= {name: F.col(f"parts.firsts.{name}.v") for name, _ in FIRST_VALUES}
+    measures["sample_count"] = F.col("parts.sample_count")
+    return rows.withColumns(measures).select(*[c for c in ROLLUP_COLUMNS if c != "city"], "parts")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "sites", "site_changes", "flow_readings", "incident_reports", "flow_responses",
-    "incident_responses", "topic_messages", "public_holidays", "category_seed",
+    "incident_responses", "topic_messages", "avro_messages", "public_holidays", "category_seed",
 )
 
 

@@ -158,9 +158,10 @@ def dead_letters(classified: DataFrame) -> DataFrame:
                     F.current_timestamp().alias("failed_at"), "broker_ts"))
 
 
-def dead_letter_value(letters: DataFrame) -> DataFrame:
-    """Dead-letter topic rows: the original key and JSON {failed_at, reason, record}."""
+def dead_letter_value(letters: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Dead-letter topic rows: the original key and JSON {failed_at, reason, record}, and the columns to keep."""
     return letters.select(
+        *keep,
         F.col("msg_key").alias("key"),
         F.to_json(F.struct(F.date_format("failed_at", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").alias("failed_at"),
                            "reason", "record"), {"ignoreNullFields": "false"}).alias("value"))

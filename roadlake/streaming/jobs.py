@@ -248,5 +248,6 @@ def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) ->
 
 def layer_paths(root: str, warehouse: str | None = None) -> dict[str, str]:
     """Folder of each layer; the fact tables lie in the warehouse, if there is one."""
-    layers = {n: os.path.join(root, n) for n in ("bronze_flow", "bronze_incidents", "silver_flow", "silver_incidents")}
+    layers = {n: os.path.join(root, n) for n in
+              ("bronze_flow", "bronze_incidents", "silver_flow", "silver_incidents", "dead_letters_flow", "dead_letters_incidents")}
     return layers | {n: os.path.join(warehouse or root, n) for n in ("fact_traffic_flow", "fact_incidents")}
