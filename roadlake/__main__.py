@@ -10,9 +10,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from roadlake.jobs import analytics, flow, incidents, ingest, streams, warehouse
+from roadlake.jobs import analytics, flow, incidents, ingest, live, streams, warehouse
 
-MODULES = (flow, incidents, warehouse, ingest, analytics, streams)
+MODULES = (flow, incidents, warehouse, ingest, analytics, streams, live)
 
 
 def jobs() -> dict:
@@ -22,8 +22,9 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != mod.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "base"]:
+            params = inspect.signature(fn).parameters
+            required = [n for n, p in params.items() if p.default is p.empty]
+            if required == ["spark", "base"]:
                 found[name] = fn
     return found
 

@@ -81,6 +81,7 @@ FLOW_SCHEMA_ID = 1
 INCIDENT_SCHEMA_ID = 2
 FLOW_TOPIC = "roads.flow.v1"
 INCIDENT_TOPIC = "roads.incidents.v1"
+DEAD_LETTER_TOPIC = "roads.dlq.v1"
 
 # English and Arabic month and weekday names for the calendar dimension.
 MONTH_NAMES_AR = ["يناير", "فبراير", "مارس", "أبريل", "مايو", "يونيو",

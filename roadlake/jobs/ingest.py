@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake import catalog
 from roadlake.jobs import sqltext as q
-from roadlake.session import pin_utc
+from roadlake.session import pin_utc, run_dir
+from roadlake.sources import avro
 from roadlake.sources import responses as rs
 from roadlake.sources import topics as tp
 from roadlake.sources.tables import read_table
@@ -145,14 +148,12 @@ def _framed(records: DataFrame, fields, schema_id: int) -> DataFrame:
 
 def framed_flow_messages(spark: SparkSession, base: str) -> DataFrame:
     """Accepted flow records as published: key = location name, value = framed JSON record."""
-    from roadlake import catalog
     pub = rs.publish_flow(_table(spark, base, "flow_responses")).filter(F.col("accepted"))
     return _framed(pub, tp.FLOW_FIELDS, catalog.FLOW_SCHEMA_ID)
 
 
 def framed_incident_messages(spark: SparkSession, base: str) -> DataFrame:
     """Accepted incident records as published: key = box and list position, framed JSON value."""
-    from roadlake import catalog
     pub = rs.publish_incidents(_table(spark, base, "incident_responses")).filter(F.col("accepted"))
     return _framed(pub, tp.INCIDENT_FIELDS, catalog.INCIDENT_SCHEMA_ID)
 
@@ -175,6 +176,29 @@ def dead_letter_values(spark: SparkSession, base: str) -> DataFrame:
     return tp.dead_letter_value(flows.unionByName(incs).unionByName(letters))
 
 
+def _published(records: DataFrame, fields, schema_id: int, topic: str) -> DataFrame:
+    """Messages for the topics: accepted records framed in Avro, rejected ones as dead letters."""
+    keyed = records.select("msg_key", "accepted", *[n for n, _, _ in fields])
+    sent = avro.frame_avro(keyed.where("accepted"), fields, schema_id)
+    letters = tp.dead_letter_value(_rejected(keyed, fields))
+    return sent.select(F.lit(topic).alias("topic"), F.col("msg_key").cast("binary").alias("msg_key"), "msg_value").unionByName(
+        letters.select(F.lit(catalog.DEAD_LETTER_TOPIC).alias("topic"), F.col("key").cast("binary").alias("msg_key"),
+                       F.col("value").cast("binary").alias("msg_value")))
+
+
+def publish_avro_topics(spark: SparkSession, base: str) -> DataFrame:
+    """Send landed responses to their topics as Avro records, rejects to the dead-letter topic, and read the topics back."""
+    target = os.path.join(run_dir(spark, "published"), "topics")
+    for records, fields, schema_id, topic in [
+            (rs.publish_flow(_table(spark, base, "flow_responses")), tp.FLOW_FIELDS, catalog.FLOW_SCHEMA_ID, catalog.FLOW_TOPIC),
+            (rs.publish_incidents(_table(spark, base, "incident_responses")), tp.INCIDENT_FIELDS, catalog.INCIDENT_SCHEMA_ID,
+             catalog.INCIDENT_TOPIC)]:
+        tp.write_topic(_published(records, fields, schema_id, topic), target, fmt="parquet")
+    rejected = F.col("topic") == catalog.DEAD_LETTER_TOPIC
+    return spark.read.schema(tp.MESSAGE_SCHEMA).parquet(target).select(
+        "topic", F.col("msg_key").cast("string").alias("msg_key"), F.when(~rejected, F.col("msg_value")).alias("avro_value"))
+
+
 # ---- DuckDB statements of the same results ----------------------------------------------------
 
 _SEG = "'$.flowSegmentData"

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from roadlake import catalog
 from roadlake.functions.variant import with_parsed
+from roadlake.plans.rules import next_key, path_exists, with_keys
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -80,6 +81,26 @@ def read_topic(spark: SparkSession, source: str, topic: str, max_per_trigger: in
     return reader.format(fmt).load(source).filter(F.col("topic") == topic)
 
 
+def write_topic(messages: DataFrame, target: str, fmt: str = "kafka", partitions: int = 3, options: dict | None = None) -> None:
+    """Send messages (topic, msg_key, msg_value) to their topics.
+
+    ``fmt='kafka'`` sends them to the brokers at ``target``. Other formats append
+    message files to the folder ``target``, which ``read_topic`` reads as a topic:
+    messages of one key share a partition, and offsets go on above those already there.
+    """
+    key, value = F.col("msg_key").cast("binary"), F.col("msg_value").cast("binary")
+    if fmt == "kafka":
+        writer = messages.select("topic", key.alias("key"), value.alias("value")).write.format("kafka")
+        writer.options(**{"kafka.bootstrap.servers": target, **(options or {})}).save()
+        return
+    spark = messages.sparkSession
+    there = spark.read.format(fmt).load(target) if path_exists(spark, target) else None
+    rows = with_keys(messages, "msg_offset", next_key(there, "msg_offset"))
+    rows.select("topic", F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int").alias("kafka_partition"), "msg_offset",
+                key.alias("msg_key"), value.alias("msg_value"), F.current_timestamp().alias("broker_ts")
+                ).write.mode("append").options(**(options or {})).format(fmt).save(target)
+
+
 def unwrap_frames(messages: DataFrame) -> DataFrame:
     """Add frame_ok, schema_id (unsigned big-endian bytes 2..5) and payload (bytes 6..)."""
     v = F.col("msg_value")
