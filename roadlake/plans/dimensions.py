@@ -140,7 +140,8 @@ def location_scd2(dim: DataFrame, changes: DataFrame) -> DataFrame:
     that change's attributes; a change opens a version exactly when its
     attributes differ (null-safe) from the state before it. Changes up to the
     day of the last applied one have been applied, so sending them again adds
-    nothing.
+    nothing. Changes that may arrive late or in parts go through
+    ``location_history.load_changes``.
     """
     current = dim.filter(F.col("is_current"))
     keys = current.select(F.col("location_key").alias("site_name"),
