@@ -261,6 +261,48 @@ SELECT location_sk, count(*) FILTER (WHERE affected) AS affected_windows,
 FROM w GROUP BY location_sk"""
 
 
+def congestion_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Change of congestion from week to week per location and time-of-day period."""
+    d = Dimensions(spark, base)
+    return an.congestion_trend(flow_facts(spark, base, d), d.time)
+
+
+CONGESTION_TREND_SQL = f"""WITH {FLOW_FACT_CTE},
+w AS (SELECT *, CAST(floor(time_key / 4) AS INTEGER) AS h,
+        CAST(date_trunc('week', strptime(CAST(date_key AS VARCHAR), '%Y%m%d')) AS DATE) AS week_start
+      FROM fflow WHERE date_key IS NOT NULL),
+g AS (SELECT location_name,
+        CASE WHEN h BETWEEN 7 AND 9 THEN 'peak_am' WHEN h BETWEEN 16 AND 19 THEN 'peak_pm'
+             WHEN h < 5 THEN 'overnight' ELSE 'off_peak' END AS period, week_start, sum(sample_count) AS readings,
+        sum(avg_congestion_ratio * sample_count) / sum(sample_count) AS avg_congestion_ratio
+      FROM w GROUP BY ALL)
+SELECT g.*, p.avg_congestion_ratio AS previous_ratio, round(g.avg_congestion_ratio - p.avg_congestion_ratio, 6) AS change
+FROM g LEFT JOIN g p ON g.location_name = p.location_name AND g.period = p.period AND g.week_start = p.week_start + 7"""
+
+
+def congestion_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Lasting congestion per location, with or without an incident nearby."""
+    d = Dimensions(spark, base)
+    active = incident_facts(spark, base, d).filter(F.col("is_active_at_ingestion")).drop("location_sk")
+    return an.congestion_episodes(flow_facts(spark, base, d), spatial.nearest_location(active, _candidates(d), MAX_KM))
+
+
+CONGESTION_EPISODES_SQL = f"""WITH {FLOW_FACT_CTE}, {INCIDENT_FACT_BODY}, {NEAREST_BODY_CTE},
+hits AS (SELECT DISTINCT best.location_sk, f.date_key, f.time_key FROM finc f
+         JOIN best ON f.lat = best.lat AND f.lon = best.lon WHERE f.is_active_at_ingestion),
+w AS (SELECT fl.*, hits.location_sk IS NOT NULL AS hit, fl.avg_congestion_ratio < 0.5 AS congested FROM fflow fl
+      LEFT JOIN hits ON fl.location_sk = hits.location_sk AND fl.date_key = hits.date_key AND fl.time_key = hits.time_key
+      WHERE fl.date_key IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY location_name ORDER BY window_start_utc) AS place,
+        lag(window_start_utc) OVER (PARTITION BY location_name ORDER BY window_start_utc) AS before FROM w),
+c AS (SELECT *, lag(place) OVER (PARTITION BY location_name ORDER BY window_start_utc) AS last_place FROM o WHERE congested),
+r AS (SELECT *, sum(CASE WHEN last_place = place - 1 AND window_start_utc - before <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
+        OVER (PARTITION BY location_name ORDER BY window_start_utc) AS run FROM c)
+SELECT location_name, min(window_start_utc) AS episode_start, max(window_end_utc) AS episode_end, count(*) AS windows,
+  sum(sample_count) AS readings, min(avg_congestion_ratio) AS worst_ratio, bool_or(hit) AS incident_reported
+FROM r GROUP BY location_name, run"""
+
+
 def flow_poll_completeness(spark: SparkSession, base: str) -> DataFrame:
     """Polled slots out of 96, readings and exact repeats per location and UTC day."""
     pin_utc(spark)

@@ -196,3 +196,43 @@ def incident_flow_impact(flow_fact: DataFrame, located_incidents: DataFrame) ->
         F.sum(F.when(~affected, 1).otherwise(0)).cast("long").alias("clear_windows"),
         F.avg(F.when(affected, F.col("avg_speed_drop_pct"))).alias("avg_drop_affected"),
         F.avg(F.when(~affected, F.col("avg_speed_drop_pct"))).alias("avg_drop_clear"))
+
+
+def congestion_trend(flow_fact: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Sample-weighted congestion by location, period and week (from Monday), and its change since the week before.
+
+    Without windows in the calendar week before there is no change; an older week doesn't stand in.
+    """
+    slots = dim_time.select("time_key", "is_peak_am", "is_peak_pm", "is_overnight")
+    day = utc_date(F.col("window_start_utc"))
+    rows = flow_fact.where(F.col("date_key").isNotNull()).join(F.broadcast(slots), "time_key")
+    weeks = rows.groupBy("location_name", period_of_slot().alias("period"), F.date_sub(day, F.weekday(day)).alias("week_start")).agg(
+        F.sum("sample_count").alias("readings"), _weighted("avg_congestion_ratio").alias("_ratio"))
+    weeks = weeks.select("location_name", "period", "week_start", "readings", (F.col("_ratio") / F.col("readings")).alias("avg_congestion_ratio"))
+    by_week = Window.partitionBy("location_name", "period").orderBy("week_start")
+    follows = F.lag("week_start").over(by_week) == F.date_sub("week_start", 7)
+    weeks = weeks.withColumn("previous_ratio", F.when(follows, F.lag("avg_congestion_ratio").over(by_week)))
+    return weeks.withColumn("change", F.round(F.col("avg_congestion_ratio") - F.col("previous_ratio"), 6))
+
+
+def congestion_episodes(flow_fact: DataFrame, located_incidents: DataFrame, below: float = catalog.MODERATE_MIN,
+                        max_gap_minutes: int = 30) -> DataFrame:
+    """Runs of congested windows of each location, and whether an incident was reported nearby.
+
+    A run ends at a window that isn't congested, or where the next one starts
+    more than ``max_gap_minutes`` later. ``located_incidents`` has the location_sk,
+    date_key and time_key of active incidents. A location has at most 96 windows a day, which are put in order in one task.
+    """
+    hits = (located_incidents.where(F.col("location_sk").isNotNull()).select("location_sk", "date_key", "time_key").distinct()
+            .withColumn("_hit", F.lit(True)))
+    rows = (flow_fact.where(F.col("date_key").isNotNull()).join(hits, ["location_sk", "date_key", "time_key"], "left")
+            .withColumn("_congested", F.col("avg_congestion_ratio") < below))
+    in_order = Window.partitionBy("location_name").orderBy("window_start_utc")
+    gap = F.unix_seconds("window_start_utc") - F.lag(F.unix_seconds("window_start_utc")).over(in_order)
+    goes_on = F.coalesce(F.lag("_congested").over(in_order) & (gap <= max_gap_minutes * 60), F.lit(False))
+    rows = rows.withColumn("_begins", (F.col("_congested") & ~goes_on).cast("int"))
+    runs = rows.withColumn("_run", F.sum("_begins").over(in_order)).where("_congested").groupBy("location_name", "_run")
+    return runs.agg(
+        F.min("window_start_utc").alias("episode_start"), F.max("window_end_utc").alias("episode_end"), F.count("*").alias("windows"),
+        F.sum("sample_count").alias("readings"), F.min("avg_congestion_ratio").alias("worst_ratio"),
+        F.coalesce(F.bool_or("_hit"), F.lit(False)).alias("incident_reported")).drop("_run")
