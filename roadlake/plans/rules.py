@@ -7,12 +7,42 @@ instead of failing the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
 
+def _row_rules() -> dict[str, Column]:
+    """Rules on single flow facts, each true where it is broken."""
+    out_of_smallint = ((F.col("min_speed_kmh") < SMALLINT_MIN) | (F.col("min_speed_kmh") > SMALLINT_MAX)
+                       | (F.col("max_speed_kmh") < SMALLINT_MIN) | (F.col("max_speed_kmh") > SMALLINT_MAX))
+    return {
+        "frc_code_max_5": F.length("frc_code") > 5,
+        "speed_smallint": out_of_smallint,
+        "sample_count_smallint": F.col("sample_count") > SMALLINT_MAX,
+    }
+
+
+def with_broken_rules(fact: DataFrame, dim_location: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Add ``broken_rules``, the names of the rules that each fact breaks, in alphabetical order."""
+    keys = ["date_key", "time_key", "location_sk"]
+    repeated = fact.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1")
+    locations = dim_location.select(F.col("location_sk").alias("_lsk")).distinct()
+    dates = dim_date.select(F.col("date_key").alias("_dk")).distinct()
+    rows = (fact.join(repeated, keys, "left").join(locations, F.col("location_sk") == F.col("_lsk"), "left")
+            .join(F.broadcast(dates), F.col("date_key") == F.col("_dk"), "left"))
+    broken = _row_rules() | {
+        "date_key_not_null": F.col("date_key").isNull(),
+        "time_key_not_null": F.col("time_key").isNull(),
+        "location_fk": F.col("location_sk").isNotNull() & F.col("_lsk").isNull(),
+        "date_fk": F.col("date_key").isNotNull() & F.col("_dk").isNull(),
+        "unique_date_time_location": F.col("_n").isNotNull(),
+    }
+    names = F.array_compact(F.array(*[F.when(broken[rule], F.lit(rule)) for rule in sorted(broken)]))
+    return rows.withColumn("broken_rules", names).select(*fact.columns, "broken_rules")
+
+
 def flow_fact_violations(fact: DataFrame, dim_location: DataFrame, dim_date: DataFrame) -> DataFrame:
     """One row per rule with the number of fact rows violating it (zero included).
 
@@ -22,13 +52,7 @@ def flow_fact_violations(fact: DataFrame, dim_location: DataFrame, dim_date: Dat
     group.
     """
     count = lambda cond: F.sum(F.when(cond, 1).otherwise(0))
-    out_of_smallint = ((F.col("min_speed_kmh") < SMALLINT_MIN) | (F.col("min_speed_kmh") > SMALLINT_MAX)
-                       | (F.col("max_speed_kmh") < SMALLINT_MIN) | (F.col("max_speed_kmh") > SMALLINT_MAX))
-    on_rows = {
-        "frc_code_max_5": F.length("frc_code") > 5,
-        "speed_smallint": out_of_smallint,
-        "sample_count_smallint": F.col("sample_count") > SMALLINT_MAX,
-    }
+    on_rows = _row_rules()
     groups = fact.groupBy("date_key", "time_key", "location_sk").agg(
         F.count(F.lit(1)).alias("_n"), *[count(cond).alias(rule) for rule, cond in on_rows.items()])
 
