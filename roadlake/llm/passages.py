@@ -1,12 +1,16 @@
 """Removal of passages that repeat across documents, exactly or nearly.
 
-Pasted text seldom keeps the line breaks around it, so passages are found by
-runs of words that begin at anchors chosen by the words themselves. Each place
-of such a run is then compared with its first one, word by word to both ends.
-
-Two passages of 50 words or more with a similarity of ``PERCENT`` have
-``SEED_WORDS + ANCHOR_REACH - 1`` (24) equal words in a row, which hold a whole
-run wherever they stand.
+Pasted text seldom keeps the line breaks around it, so every run of
+``PASSAGE_WORDS`` words counts as a paragraph, wherever it begins. A band holds
+``ROWS`` MinHashes of a paragraph's shingles. Neighbouring paragraphs mostly
+share their band and then make one row. Two passages of 50 words or more with a
+similarity of ``PERCENT`` have a whole paragraph in common, so one band finds
+them all.
+
+Paragraphs of equal bands are compared word by word, to both ends of the
+passage around them. Each is compared with the first one of its band. Where
+that is another passage, all paragraphs of the band are dealt anew by their
+exact words, and then the first one always has the same passage.
 """
 
 from __future__ import annotations
@@ -19,48 +23,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlake.llm.graphs import stage
+from roadlake.llm.graphs import components, stage
 from roadlake.llm.textarrays import SHINGLE_WORDS, Words, mixed, sequence_codes, signed, slices, word_bounds, words
 
 PASSAGE_WORDS = 25
-SEED_WORDS = 12
-ANCHOR_REACH = 13
+ROWS = 3
 PERCENT = 80
 _APART = np.subtract.outer(np.arange(PASSAGE_WORDS + 1), np.arange(PASSAGE_WORDS + 1))
 
 
-def _lowest(values: np.ndarray, width: int) -> np.ndarray:
-    """The least value of each ``width`` neighbours."""
-    step = 1
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of each ``width`` neighbours is; of equal ones the first."""
+    lower = lambda a, b: np.where(values[b] < values[a], b, a)
+    at, step = np.arange(len(values)), 1
     while step * 2 <= width:
-        values = np.minimum(values[:-step], values[step:])
+        at = lower(at[:-step], at[step:])
         step *= 2
-    return np.minimum(values[:len(values) - (width - step)], values[width - step:]) if width > step else values
-
-
-def anchors(runs: np.ndarray, reach: int = ANCHOR_REACH) -> np.ndarray:
-    """Positions that hold the least value of some ``reach`` neighbours."""
-    lowest = _lowest(runs, min(reach, len(runs)))
-    edge = np.zeros(len(runs) - len(lowest), dtype=np.uint64)
-    highest = ~_lowest(~np.concatenate([edge, lowest, edge]), len(runs) - len(lowest) + 1)
-    return np.flatnonzero(highest == runs)
-
+    return lower(at[:step - width], at[width - step:]) if width > step else at
 
-def seeds(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of a text's anchored runs, and codes of their words.
 
-    At each anchor stand a run of ``SEED_WORDS`` and one of ``PASSAGE_WORDS``.
-    The short ones find near copies. The long ones find the first place of a
-    passage whose short runs all occur earlier, in other surroundings.
-    """
+def bands(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The band of each paragraph of a text, and the place of its first MinHash."""
     if len(code) < PASSAGE_WORDS:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
-    runs = sequence_codes(code, SEED_WORDS)
-    at = anchors(runs)
-    long = at[at <= len(code) - PASSAGE_WORDS]
-    rest = PASSAGE_WORDS - SEED_WORDS
-    wide = mixed(mixed(runs[long] + np.uint64(1)) + mixed(runs[long + SEED_WORDS] + np.uint64(2)) + runs[long + rest])
-    return np.concatenate([at, long]), np.concatenate([runs[at], wide])
+        return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+    values = sequence_codes(code, SHINGLE_WORDS)
+    place = _least(values, PASSAGE_WORDS - SHINGLE_WORDS + 1)
+    band = values[place]
+    for row in range(1, ROWS):
+        values = mixed(values + np.uint64(row))
+        band = mixed(band + values[_least(values, PASSAGE_WORDS - SHINGLE_WORDS + 1)])
+    return band, place
 
 
 def _texts(found: Words) -> Iterator[np.ndarray]:
@@ -69,10 +61,14 @@ def _texts(found: Words) -> Iterator[np.ndarray]:
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, position, content) of every anchored run."""
+    """(doc_id, position, content) of every band that a text's paragraphs have in a row."""
     for batch in batches:
         for part in slices(batch.column(1)):
-            each = [seeds(code) for code in _texts(words(part))]
+            each = []
+            for code in _texts(words(part)):
+                band, place = bands(code)
+                new = np.flatnonzero(np.append(True, band[1:] != band[:-1])[:len(band)])
+                each.append((place[new], band[new]))
             rows = np.repeat(np.arange(len(each)), [len(at) for at, _ in each])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows + part.first_row)),
@@ -80,6 +76,17 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(signed(np.concatenate([content for _, content in each])))], ["doc_id", "position", "content"])
 
 
+def _exact_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, position, content) of every paragraph whose band is asked for; ``content`` stands for all its words."""
+    for batch in batches:
+        for doc, asked, text in zip(*batch.columns):
+            code = next(_texts(words(next(slices(pa.array([text.as_py()], pa.string()))))))
+            at = np.flatnonzero(np.isin(signed(bands(code)[0]), asked.values.to_numpy()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([doc.as_py()] * len(at), pa.int64()), pa.array(at.astype(np.int32)),
+                 pa.array(signed(sequence_codes(code, PASSAGE_WORDS)[at]))], ["doc_id", "position", "content"])
+
+
 class Match(NamedTuple):
     """Words ``first`` to ``end`` of a text that repeat ``other_first`` to ``other_end`` of another."""
 
@@ -167,20 +174,28 @@ def matches(a: np.ndarray, b: np.ndarray, places: list[tuple[int, int]], same_te
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of words that repeat (removed) and those that they repeat (not removed)."""
+    """Spans of words that repeat (removed) and those that they repeat (not removed).
+
+    A place without a passage in common gives a row with its ``content`` only.
+    """
     for batch in batches:
-        rows: list[tuple[int, int, int, int, bool]] = []
+        rows: list[tuple[int | None, ...]] = []
         for doc, other, places, text, other_text in zip(*batch.columns):
             a, b = (next(_texts(words(next(slices(pa.array([x.as_py()], pa.string())))))) for x in (text, other_text))
             doc, other = doc.as_py(), other.as_py()
-            pairs = [(x["position"], x["other"]) for x in places.as_py()]
-            pairs = [(i, j) for i, j in pairs if i < len(a) and j < len(b)]
-            for m in matches(a, b, pairs, doc == other):
-                rows += [(doc, m.first, m.end, other, True), (other, m.other_first, m.other_end, other, False)]
-        columns = list(zip(*rows)) or [()] * 5
-        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_()]
+            places = [(x["position"], x["other"], x["content"]) for x in places.as_py()]
+            places = [x for x in places if x[0] < len(a) and x[1] < len(b)]
+            inside = np.zeros(len(a) + 1, dtype=np.int64)
+            for m in matches(a, b, [x[:2] for x in places], doc == other):
+                rows += [(doc, m.first, m.end, other, True, None), (other, m.other_first, m.other_end, other, False, None)]
+                inside[m.first] += 1
+                inside[m.end] -= 1
+            inside = np.cumsum(inside)
+            rows += [(None,) * 5 + (content,) for content in {c for i, _, c in places if not inside[i]}]
+        columns = list(zip(*rows)) or [()] * 6
+        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_(), pa.int64()]
         yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],
-                                         ["doc_id", "first_word", "end", "original_id", "removed"])
+                                         ["doc_id", "first_word", "end", "original_id", "removed", "content"])
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,37 +229,38 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["doc_id", "first_word", "n_words", "original_id", "removed"])
 
 
-def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Spans of words that repeat, exactly or nearly, in several documents.
-
-    Returns ``doc_id``, ``first_word`` (from 0), ``n_words``, ``original_id``
-    (the earlier document that has the passage) and ``removed`` (false for the
-    copy that stays). Overlapping passages of a document make one span. A
-    passage counts from ``PASSAGE_WORDS`` words on, if ``PERCENT`` percent of
-    the shingles of both copies are common. Further copies in one document are
-    removed too, in the original as well.
-
-    Rows without an id, null texts and texts under 25 words have no spans. Of
-    rows that repeat an id, all count as one document. Other columns are not
-    read.
-    """
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    texts = texts.where("doc_id is not null")
-    places = stage(texts.mapInArrow(_places, "doc_id long, position int, content long"), "places")
+def _repeats(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Compare each place with the first one of equal content, where several documents have it."""
     shared = (places.groupBy("content").agg(F.min(F.struct("doc_id", "position")).alias("at"), F.max("doc_id").alias("last"))
               .where("at.doc_id < last").select("content", "at"))
     shared = stage(shared, "shared")
     pairs = (places.join(shared, "content").where("doc_id <> at.doc_id or position <> at.position")
              .groupBy("doc_id", F.col("at.doc_id").alias("other_id"))
-             .agg(F.collect_set(F.struct("position", F.col("at.position").alias("other"))).alias("places")))
+             .agg(F.collect_set(F.struct("position", F.col("at.position").alias("other"), "content")).alias("places")))
     pairs = stage(pairs, "pairs")
-
     wanted = pairs.select("doc_id").union(pairs.select("other_id")).distinct()
     involved = stage(texts.join(wanted, "doc_id").distinct(), "involved")
     others = involved.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text"))
-    spans = stage(pairs.join(involved, "doc_id").join(others, "other_id")
-                  .select("doc_id", "other_id", "places", "text", "other_text")
-                  .mapInArrow(_compared, "doc_id long, first_word int, end int, original_id long, removed boolean"), "spans")
+    return stage(pairs.join(involved, "doc_id").join(others, "other_id")
+                 .select("doc_id", "other_id", "places", "text", "other_text")
+                 .mapInArrow(_compared, "doc_id long, first_word int, end int, original_id long, removed boolean, content long"),
+                 "spans")
+
+
+def _spans(texts: DataFrame) -> DataFrame:
+    """All spans of ``texts`` (doc_id, text) that repeat or are repeated, before they are joined."""
+    places = stage(texts.mapInArrow(_places, "doc_id long, position int, content long"), "places")
+    near = _repeats(places, texts)
+    apart = places.join(near.where("content is not null").select("content").distinct(), "content")
+    asked = apart.groupBy("doc_id").agg(F.collect_set("content").alias("asked"))
+    exact = asked.join(texts, "doc_id").select("doc_id", "asked", "text").mapInArrow(
+        _exact_places, "doc_id long, position int, content long")
+    rest = _repeats(stage(exact, "exact-places"), texts)
+    return near.union(rest).where("doc_id is not null").drop("content")
+
+
+def _joined(spans: DataFrame) -> DataFrame:
+    """Each document's spans, joined where they overlap."""
     # Of spans that begin at one word the longest says all, so a document has no more of them than words.
     longest = spans.groupBy("doc_id", "removed", "first_word").agg(
         F.max("end").alias("end"), F.min("original_id").alias("original_id"))
@@ -253,6 +269,35 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
             .mapInArrow(_merged, "doc_id long, first_word int, n_words int, original_id long, removed boolean"))
 
 
+def _with_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    return texts.where("doc_id is not null")
+
+
+def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Spans of words that repeat, exactly or nearly, in several documents.
+
+    Returns ``doc_id``, ``first_word`` (from 0), ``n_words``, ``original_id``
+    (the earlier document that has the passage), ``removed`` (false for the
+    copy that stays) and ``cluster_id``, the smallest document that chains of
+    common passages lead to. Overlapping passages of a document make one span.
+    A passage counts from ``PASSAGE_WORDS`` words on, if ``PERCENT`` percent of
+    the shingles of both copies are common. Further copies in one document are
+    removed too, in the original as well.
+
+    Which copy stays is decided for each passage alone, not for a cluster: a
+    cluster may hold several passages, and each of them must stay once.
+
+    Rows without an id, null texts and texts under 25 words have no spans. Of
+    rows that repeat an id, all count as one document. Other columns are not
+    read.
+    """
+    spans = _spans(_with_text(docs, id_column, text_column))
+    clusters = components(spans.where("removed").select(F.col("doc_id").alias("a"), F.col("original_id").alias("b")))
+    return (_joined(spans).join(clusters, F.col("doc_id") == F.col("node"), "left")
+            .withColumn("cluster_id", F.coalesce("root", "doc_id")).drop("node", "root"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts without the words of their spans and the space after them."""
     for batch in batches:
@@ -278,7 +323,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Texts without a repeat stay as they are. A document of which nothing is
     left goes. ``n_chars``, if there is one, is counted again.
     """
-    cuts = (repeated_passages(docs).where("removed").groupBy("doc_id")
+    cuts = (_joined(_spans(_with_text(docs, "doc_id", "text"))).where("removed").groupBy("doc_id")
             .agg(F.collect_list(F.struct("first_word", "n_words")).alias("_cuts")))
     rows = docs.join(cuts.hint("shuffle_hash"), "doc_id", "left")
     rest = [c for c in docs.columns if c != "text"]

@@ -114,3 +114,43 @@ def test_passages_of_odd_rows(documents):
     kept = without_repeats(documents(*ODD))
     assert kept.count() == len(ODD) and kept.columns == documents(*ODD).columns
     assert without_repeats(documents(*ODD).limit(0)).count() == 0
+
+
+def test_parts_in_earlier_documents_do_not_hide_near_copies(documents):
+    passage = prose(700, 60).split()
+    parts = [(k, f"{prose(710 + k, 20)} {' '.join(passage[at:at + 24])} {prose(760 + k, 20)}")
+             for k, at in enumerate(range(0, 37, 3))]
+    copies = []
+    for k in range(100):
+        text = list(passage)
+        text[k * 59 // 99] = f"changed{k}"
+        copies.append((100 + k, f"{prose(800 + k, 30)} {' '.join(text)} {prose(900 + k, 30)}"))
+    spans = repeated_passages(documents(*parts, *copies)).collect()
+    cut = {r.doc_id: r for r in spans if r.removed}
+    assert set(cut) == set(range(101, 200)) and {r.cluster_id for r in spans} == {100}
+    assert sum(r.n_words >= 50 for r in cut.values()) >= 90
+
+
+def _repeated_words(rows):
+    """Places of words in a run of 25 that an earlier document has too, by comparing all runs."""
+    runs = {i: [tuple(text.split()[j:j + 25]) for j in range(len(text.split()) - 24)] for i, text in rows}
+    out = set()
+    for i, own in runs.items():
+        earlier = {run for other, found in runs.items() if other < i for run in found}
+        out |= {(i, k) for j, run in enumerate(own) if run in earlier for k in range(j, j + 25)}
+    return out
+
+
+def test_spans_hold_all_that_brute_force_finds(documents):
+    draw = random.Random(11)
+    blocks = [prose(1000 + k, draw.randint(8, 70)) for k in range(25)]
+    rows, own = [], {}
+    for i in range(60):
+        parts = [(b, False) for b in draw.sample(blocks, 4)]
+        parts.insert(draw.randint(0, 4), (prose(2000 + i, 40), True))
+        rows.append((i, " ".join(text for text, _ in parts)))
+        own[i] = [k for k, mine in enumerate(mine for text, mine in parts for _ in text.split()) if mine]
+    removed = {(r.doc_id, k) for r in repeated_passages(documents(*rows)).collect() if r.removed
+               for k in range(r.first_word, r.first_word + r.n_words)}
+    assert _repeated_words(rows) <= removed
+    assert not removed & {(i, k) for i, places in own.items() for k in places}
