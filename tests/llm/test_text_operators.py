@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import random
 
 import pytest
 from corpora import ODD, prose
@@ -11,7 +12,7 @@ from corpora import ODD, prose
 from roadlake.llm.licenses import mentions, phrase_places, rules, scan_licenses
 from roadlake.llm.line_rules import check_documents
 from roadlake.llm.mixture import mix_sources, mixed_documents
-from roadlake.llm.quotations import link_conversations
+from roadlake.llm.quotations import link_conversations, reply_links
 from roadlake.llm.templates import find_questions, without_questions
 from roadlake.llm.url_lists import check_captures
 
@@ -159,6 +160,42 @@ def test_replies_follow_their_quotes(spark):
     assert out[3].text == "Thanks." and out[4].text == "On the table."
 
 
+def test_equal_messages_keep_their_own_replies(spark):
+    # Made-up mail: 20 conversations with the same opening, and the same third message to different second ones.
+    quote = lambda text: "\n".join(f"> {line}" for line in text.split("\n"))
+    rows, expected = [], {}
+    for k in range(20):
+        texts = ["Hello all, who can help me?"]
+        for own in (f"What is it about, {prose(k, 2)}?", "Thanks, solved.", f"Good to hear, {prose(50 + k, 2)}."):
+            texts.append(f"{own}\n{quote(texts[-1])}")
+        # The third messages are all sent before any of the fourth ones.
+        ids = [10 * k, 10 * k + 1, 1000 + k, 2000 + k]
+        rows += zip(ids, texts)
+        expected |= {i: (ids[0], parent, depth) for depth, (i, parent) in enumerate(zip(ids, [None, *ids]))}
+    mail = spark.createDataFrame(rows, "message_id long, text string")
+    assert {r.message_id: (r.conversation_id, r.parent_id, r.depth) for r in link_conversations(mail).collect()} == expected
+    assert link_conversations(mail.limit(0)).count() == 0
+
+
+def test_links_equal_brute_force(spark):
+    # Made-up mail of few different sentences, so that many messages are equal.
+    draw, rows = random.Random(3), []
+    for i in range(300):
+        own = f"sentence {draw.randint(1, 12)}"
+        rows.append((i, own if i % 4 == 0 else f"{own}\n> " + draw.choice(rows)[1].replace("\n", "\n> ")))
+    levels = {i: [(line.count(">"), line.split("> ")[-1]) for line in text.split("\n")] for i, text in rows}
+    expected = {}
+    for i, lines in levels.items():
+        for depth in (3, 2, 1):
+            asked = [(n - 1, x) for n, x in lines if 1 <= n <= depth]
+            same = [j for j in range(i) if [x for x in levels[j] if x[0] < depth] == asked and max(levels[j])[0] >= depth - 1]
+            if len(asked) == depth and same:
+                expected[i] = same[-1]
+                break
+    mail = spark.createDataFrame(rows, "message_id long, text string")
+    assert {r.message_id: r.parent_id for r in reply_links(mail).collect()} == expected
+
+
 def test_captures_see_the_list_of_their_day(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     entries = spark.createDataFrame(
