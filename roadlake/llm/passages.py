@@ -16,6 +16,7 @@ exact words, and then the first one always has the same passage.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlake.llm.graphs import components, stage
-from roadlake.llm.textarrays import SHINGLE_WORDS, Words, mixed, sequence_codes, signed, slices, word_bounds, words
+from roadlake.llm.textarrays import SHINGLE_WORDS, mixed, sequence_codes, signed, slices, word_bounds, words
 
 PASSAGE_WORDS = 25
 ROWS = 3
@@ -55,32 +56,37 @@ def bands(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return band, place
 
 
-def _texts(found: Words) -> Iterator[np.ndarray]:
-    for a, b in zip(found.first[:-1].tolist(), found.first[1:].tolist()):
-        yield found.code[a:b]
+def _texts(column: pa.Array) -> Iterator[np.ndarray]:
+    """The word codes of each text."""
+    for part in slices(column):
+        found = words(part)
+        for a, b in zip(found.first[:-1].tolist(), found.first[1:].tolist()):
+            yield found.code[a:b]
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, position, content) of every band that a text's paragraphs have in a row."""
     for batch in batches:
         for part in slices(batch.column(1)):
-            each = []
-            for code in _texts(words(part)):
-                band, place = bands(code)
-                new = np.flatnonzero(np.append(True, band[1:] != band[:-1])[:len(band)])
-                each.append((place[new], band[new]))
-            rows = np.repeat(np.arange(len(each)), [len(at) for at, _ in each])
+            found = words(part)
+            band, place = bands(found.code)
+            row = np.repeat(np.arange(len(found.first) - 1), np.diff(found.first))
+            # Runs of words that reach into the next text are no paragraphs.
+            whole = row[:len(band)] == row[len(row) - len(band):]
+            row = row[:len(band)]
+            new = np.ones(len(band), dtype=bool)
+            new[1:] = (band[1:] != band[:-1]) | (row[1:] != row[:-1])
+            at = np.flatnonzero(new & whole)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows + part.first_row)),
-                 pa.array(np.concatenate([at for at, _ in each]).astype(np.int32)),
-                 pa.array(signed(np.concatenate([content for _, content in each])))], ["doc_id", "position", "content"])
+                [batch.column(0).take(pa.array(row[at] + part.first_row)),
+                 pa.array((place[at] - found.first[row[at]]).astype(np.int32)), pa.array(signed(band[at]))],
+                ["doc_id", "position", "content"])
 
 
 def _exact_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, position, content) of every paragraph whose band is asked for; ``content`` stands for all its words."""
     for batch in batches:
-        for doc, asked, text in zip(*batch.columns):
-            code = next(_texts(words(next(slices(pa.array([text.as_py()], pa.string()))))))
+        for doc, asked, code in zip(*batch.columns[:2], _texts(batch.column(2))):
             at = np.flatnonzero(np.isin(signed(bands(code)[0]), asked.values.to_numpy()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([doc.as_py()] * len(at), pa.int64()), pa.array(at.astype(np.int32)),
@@ -119,7 +125,10 @@ class _Direction:
 
     def __init__(self, a: np.ndarray, b: np.ndarray, later: int) -> None:
         self.a, self.b, self.later = a, b, later
-        self.of_a, self.of_b = sequence_codes(a, SHINGLE_WORDS), sequence_codes(b, SHINGLE_WORDS)
+
+    @cached_property
+    def shingles(self) -> tuple[np.ndarray, np.ndarray]:
+        return sequence_codes(self.a, SHINGLE_WORDS), sequence_codes(self.b, SHINGLE_WORDS)
 
     def ends(self, i: int, j: int) -> np.ndarray:
         """Where the equal words from here on end, and again after each difference, with the length of each run."""
@@ -127,7 +136,10 @@ class _Direction:
         while True:
             i, j = i + n, j + n
             out.append((i, j, n))
-            again = np.equal.outer(self.of_a[i:i + PASSAGE_WORDS + 1], self.of_b[j:j + PASSAGE_WORDS + 1])
+            if i == len(self.a) or j == len(self.b):
+                return np.array(out)
+            of_a, of_b = self.shingles
+            again = np.equal.outer(of_a[i:i + PASSAGE_WORDS + 1], of_b[j:j + PASSAGE_WORDS + 1])
             apart = _APART[:again.shape[0], :again.shape[1]]
             if self.later:
                 again &= (apart + (i - j)) * self.later > 0
@@ -180,8 +192,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         rows: list[tuple[int | None, ...]] = []
-        for doc, other, places, text, other_text in zip(*batch.columns):
-            a, b = (next(_texts(words(next(slices(pa.array([x.as_py()], pa.string())))))) for x in (text, other_text))
+        for doc, other, places, a, b in zip(*batch.columns[:3], *map(_texts, batch.columns[3:])):
             doc, other = doc.as_py(), other.as_py()
             places = [(x["position"], x["other"], x["content"]) for x in places.as_py()]
             places = [x for x in places if x[0] < len(a) and x[1] < len(b)]
