@@ -93,9 +93,10 @@ def mix_sources(docs: DataFrame, size: Column | str, id_column: str = "doc_id",
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as it is taken, numbered by ``copy``."""
-    taken = mix_sources(docs, F.regexp_count("text", F.lit(WORD))).where("copies > 0")
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    """The mix itself: every document as often as it is taken, numbered by ``copy``, which replaces a column of that name."""
+    rows = docs.select("doc_id", "source", F.struct("*").alias("_row"))
+    taken = mix_sources(rows, F.regexp_count("_row.text", F.lit(WORD))).where("copies > 0")
+    return taken.select(*[F.col(f"_row.`{c}`") for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

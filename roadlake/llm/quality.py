@@ -95,9 +95,9 @@ def score_quality(docs: DataFrame, model: Trees) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """The documents that the classifier doesn't reject."""
-    scored = score_quality(docs, fit_quality(docs, labels))
-    return scored.where(F.col("score") >= least).drop("score")
+    """The documents that the classifier doesn't reject, with a ``score`` column of their own kept."""
+    scored = score_quality(docs.withColumnRenamed("score", "_own_score"), fit_quality(docs, labels))
+    return scored.where(F.col("score") >= least).drop("score").withColumnRenamed("_own_score", "score")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

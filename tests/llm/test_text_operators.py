@@ -12,6 +12,7 @@ from corpora import ODD, prose
 from roadlake.llm.licenses import mentions, phrase_places, rules, scan_licenses
 from roadlake.llm.line_rules import check_documents
 from roadlake.llm.mixture import mix_sources, mixed_documents
+from roadlake.llm.quality import good_documents
 from roadlake.llm.quotations import link_conversations, reply_links
 from roadlake.llm.templates import find_questions, without_questions
 from roadlake.llm.url_lists import check_captures
@@ -39,6 +40,14 @@ def test_mix_of_odd_rows(documents):
     assert mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_columns_with_clashing_names_stay(spark, documents):
+    docs = documents(*[(k, prose(k, 20)) for k in range(20)]).selectExpr("*", "7 as size", "8 as score", "9 as copy")
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns and {(r.size, r.score, r.copy) for r in mixed.collect()} == {(7, 8, 1)}
+    good = good_documents(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    assert sorted(good.columns) == sorted(docs.columns) and {r.score for r in good.collect()} == {8}
+
+
 def _measures(text):
     """The text measures, counted word by word."""
     w = (text or "").split()
