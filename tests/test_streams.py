@@ -227,3 +227,13 @@ def test_location_changes_sent_again_add_nothing(spark, small):
     once = dimensions.location_scd2(dimensions.dim_location(spark.read.parquet(os.path.join(small, "sites.parquet"))), changes)
     twice = dimensions.location_scd2(once, changes)
     assert sorted(map(str, twice.collect())) == sorted(map(str, once.collect()))
+
+
+def test_waiting_files_share_a_batch(spark, scratch):
+    from roadlake.jobs.streams import table_stream
+    spark.range(60).repartition(3).write.parquet(os.path.join(scratch, "numbers.parquet"))
+    seen = []
+    query = (table_stream(spark, scratch, "numbers").writeStream.foreachBatch(lambda rows, _: seen.append(rows.count()))
+             .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(**NOW).start())
+    jobs.await_all([query])
+    assert seen == [60]
