@@ -57,10 +57,13 @@ def admitted(rows: DataFrame, window_seconds: int = catalog.WINDOW_SECONDS, **kw
 
     The watermarks are sent to every executor: there are 96 a day at most.
     """
-    wms = interval_watermarks(rows, **kw)
-    interval_seconds = kw.get("interval_seconds", catalog.WINDOW_SECONDS)
-    arrival = kw.get("arrival", "broker_ts")
-    event_time = kw.get("event_time", "event_time")
+    names = {k: kw[k] for k in ("event_time", "arrival", "interval_seconds") if k in kw}
+    return in_time(rows, interval_watermarks(rows, **kw), window_seconds, **names)
+
+
+def in_time(rows: DataFrame, wms: DataFrame, window_seconds: int = catalog.WINDOW_SECONDS, event_time: str = "event_time",
+            arrival: str = "broker_ts", interval_seconds: int = catalog.WINDOW_SECONDS) -> DataFrame:
+    """Rows, also of a stream, whose window ends after the watermark that ``wms`` has for their arrival interval."""
     keyed = rows.withColumn("interval", arrival_interval(arrival, interval_seconds))
     secs = F.unix_seconds(F.col(event_time))
     window_end = F.timestamp_seconds(secs - F.pmod(secs, F.lit(window_seconds)) + window_seconds)

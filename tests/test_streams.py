@@ -237,3 +237,16 @@ def test_waiting_files_share_a_batch(spark, scratch):
              .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(**NOW).start())
     jobs.await_all([query])
     assert seen == [60]
+
+
+def test_catching_up_in_few_batches_drops_the_same_late_rows(spark, scratch):
+    from roadlake.functions.flow import event_time
+    *frames, last = _batch_frames(spark, _late_batches())
+    first = frames[0]
+    for f in frames[1:]:
+        first = first.unionByName(f)
+    arrivals = replay.interval_watermarks(first.unionByName(last).withColumn("event_time", event_time("ingested_at")))
+    src, out, ck = (os.path.join(scratch, x) for x in ("src", "silver", "ck"))
+    _stage(spark, [first, last], src)
+    jobs.await_all([jobs.silver_flow(_stream(spark, src), _sites(spark), out, ck, NOW, arrivals=arrivals)])
+    assert _silver_rows(spark, out) == [("10:00", 3), ("10:15", 1)]
